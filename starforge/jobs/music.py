@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.quality import check_unique, orphan_counts
-from starforge.operators.relational import preview
 from starforge.plans import analytics, music
 from starforge.session import use_utc
 from starforge.sources.tables import read_table
@@ -120,7 +119,7 @@ def matched_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def songplays_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` row-variant songplays by start time, then id."""
-    return preview(songplays_row(spark, root), n, ["start_time", "songplay_id"])
+    return music.songplays_row_first(_log(spark, root), _catalog(spark, root), n)
 
 
 def play_time_text(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,11 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None
     with a map-side partial step, so a key holding a third of the rows never
     lands whole in one task.
     """
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
+    ordered = [c for c in (order or []) if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in ordered]
+    if not rest and not ordered:
         return df.select(*[_q(k) for k in keys]).distinct()
-    ordered = list(order or [])
-    packed = F.struct(*[_q(c) for c in ordered], *[_q(c).alias(c) for c in rest])
+    packed = F.struct(*[_q(c).alias(c) for c in ordered], *[_q(c).alias(c) for c in rest])
     pick = F.min(packed) if (order and keep == "first") else F.max(packed)
     out = df.groupBy(*[_q(k) for k in keys]).agg(pick.alias("__row"))
     return out.select(*[_q(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])

@@ -12,7 +12,7 @@ the raw song-file names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,6 +27,7 @@ from starforge.functions.time import (
     epoch_ms_to_timestamp,
 )
 from starforge.operators.keys import sequence_key, unique_id
+from starforge.operators.merge import insert_ignore, upsert_columns
 from starforge.operators.relational import filter_plays, join_catalog, join_equal
 
 # Total order of log lines; only identical repeated lines tie.
@@ -205,13 +206,23 @@ def _match_first(plays: DataFrame, lookup: DataFrame) -> DataFrame:
     return plays.join(lookup, cond, "left").drop("__title", "__duration", "__name")
 
 
-def songplays_row(log: DataFrame, catalog: DataFrame, with_id: bool = True) -> DataFrame:
-    """Songplays, row variant: exactly one row per play, at most one catalog match.
+def songplays_row_from_dims(log: DataFrame, songs: DataFrame, artists: DataFrame,
+                            with_id: bool = True) -> DataFrame:
+    """Songplays, row variant, matched against given songs and artists dimensions.
 
-    ``songplay_id`` numbers the plays 1..n in (ts, sessionId, itemInSession)
-    order through a range-partitioned sequence, never a one-task window.
+    Exactly one row per play.  ``songplay_id`` numbers the plays 1..n in
+    (ts, sessionId, itemInSession) order through a range-partitioned
+    sequence, never a one-task window.
+    """
+    return songplays_from_lookup(log, catalog_lookup_first(songs, artists), with_id)
+
+
+def songplays_from_lookup(log: DataFrame, lookup: DataFrame, with_id: bool = True) -> DataFrame:
+    """Songplays, row variant, matched through a ``catalog_lookup_first`` table.
+
+    Without ``with_id`` the ordering columns are kept instead of the id, so a
+    caller can number the rows its own way.
     """
-    lookup = catalog_lookup_first(dim_songs_first(catalog), dim_artists_first(catalog))
     plays = filter_plays(log).select(
         *PLAY_ORDER, user_id(log).alias("user_id"), "level", "song", "length", "artist",
         "location", "userAgent")
@@ -224,6 +235,32 @@ def songplays_row(log: DataFrame, catalog: DataFrame, with_id: bool = True) -> D
     return sequence_key(matched, list(PLAY_ORDER), "songplay_id", start=1).select(*FACT_COLUMNS)
 
 
+def songplays_row(log: DataFrame, catalog: DataFrame, with_id: bool = True) -> DataFrame:
+    """Songplays, row variant: exactly one row per play, at most one catalog match.
+
+    A play matches a song whose title and duration equal its song and length
+    and whose artist's name equals its artist (the first-record dimensions);
+    the smallest such song id wins, and both ids are NULL when none matches.
+    """
+    return songplays_row_from_dims(log, dim_songs_first(catalog), dim_artists_first(catalog),
+                                   with_id)
+
+
+def songplays_row_first(log: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` row-variant songplays in time order, with their ids.
+
+    Ids follow (ts, sessionId, itemInSession) order, so the first ``n`` plays
+    in that order carry ids 1..n.  Taking them with a per-partition top-n
+    before the catalog match avoids numbering the whole fact.
+    """
+    plays = filter_plays(log).orderBy(*PLAY_ORDER).limit(n)
+    first = songplays_row_from_dims(plays, dim_songs_first(catalog), dim_artists_first(catalog),
+                                    with_id=False)
+    ordered = Window.orderBy(*PLAY_ORDER)
+    return (first.withColumn("songplay_id", F.row_number().over(ordered).cast("long"))
+            .select(*FACT_COLUMNS).orderBy("start_time", "songplay_id"))
+
+
 def matched_plays(songplays: DataFrame) -> DataFrame:
     """Songplays that found their song or artist in the catalog."""
     return songplays.where(F.col("song_id").isNotNull() | F.col("artist_id").isNotNull())
@@ -306,3 +343,33 @@ def songplays_scheduled_staged(staged_events: DataFrame, staged_songs: DataFrame
 def songplays_scheduled(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Songplays, scheduled variant, from the raw log and catalog."""
     return songplays_scheduled_staged(stage_events_scheduled(log), stage_songs_scheduled(catalog))
+
+
+# ---------------------------------------------------------------- merges
+
+def merge_songs(target: DataFrame, batch: DataFrame, order: str = "file_path") -> DataFrame:
+    """Insert batch songs whose id the songs dimension lacks; existing rows never change.
+
+    A new song takes its first batch record in ``order``.
+    """
+    incoming = batch.where(F.col("song_id").isNotNull()).select(
+        "song_id", "title", "artist_id", try_cast("year", "int").alias("year"),
+        F.col("duration").cast("double").alias("duration"), order)
+    return insert_ignore(target, incoming, ["song_id"], [order])
+
+
+def merge_artists(target: DataFrame, batch: DataFrame, order: str = "file_path") -> DataFrame:
+    """Insert batch artists whose id the artists dimension lacks; existing rows never change."""
+    incoming = batch.where(F.col("artist_id").isNotNull()).select(
+        "artist_id", *_artist_columns(), order)
+    return insert_ignore(target, incoming, ["artist_id"], [order])
+
+
+def merge_users(target: DataFrame, batch_log: DataFrame) -> DataFrame:
+    """Upsert a batch of log lines into the users dimension.
+
+    New users are inserted as ``dim_users_current`` builds them from the
+    batch; existing users keep their name and gender and take the level of
+    their last play in the batch.
+    """
+    return upsert_columns(target, dim_users_current(batch_log), ["user_id"], ["level"], [])

@@ -75,23 +75,63 @@ def read_batches(spark: SparkSession, table_dir: str,
     return reader.parquet(*paths)
 
 
-def read_leaf_versions(spark: SparkSession, table_dir: str, depth: int) -> DataFrame:
-    """A table partitioned ``depth`` levels deep whose leaves hold snapshot versions.
+def read_newest_partitions(spark: SparkSession, table_dir: str, depth: int) -> DataFrame:
+    """A partitioned table built from several loads, each load a snapshot folder.
 
-    For every leaf partition the newest committed version is read, so a leaf
-    rebuilt later replaces only itself.  Partition columns are recovered from
-    the folder names.
+    A load may hold every partition (a full rebuild) or only some (a backfill
+    of one month).  For each partition the newest committed load holding it
+    wins, so rebuilding one partition leaves every other partition's files as
+    they were.  Partition columns are recovered from the folder names.
     """
-    base = table_dir.rstrip("/")
-    markers = _glob(spark, base + "/*" * depth + f"/{SNAPSHOT}=*/_SUCCESS")
-    newest: dict[str, str] = {}
-    for m in markers:
-        version = m.rsplit("/", 1)[0]
-        leaf = version.rsplit("/", 1)[0]
-        if leaf not in newest or version > newest[leaf]:
-            newest[leaf] = version
-    if not newest:
+    loads = committed(spark, table_dir, SNAPSHOT)
+    owner: dict[str, str] = {}
+    for load in loads:
+        for leaf in _glob(spark, load + "/*" * depth):
+            if leaf.rsplit("/", 1)[-1].startswith(("_", ".")):
+                continue
+            owner[leaf[len(load):]] = load
+    if not owner:
         raise FileNotFoundError(f"no committed partition under {table_dir}")
-    root = _glob(spark, base)[0]
-    df = spark.read.option("basePath", root).parquet(*sorted(newest.values()))
-    return df.drop(SNAPSHOT)
+    by_load: dict[str, list[str]] = {}
+    for key, load in owner.items():
+        by_load.setdefault(load, []).append(load + key)
+    parts = [spark.read.option("basePath", load).parquet(*sorted(leaves))
+             for load, leaves in sorted(by_load.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
+    """One committed attempt folder per batch of a streaming sink (see ``write_batch_once``)."""
+    markers = _glob(spark, f"{table_dir.rstrip('/')}/{BATCH}=*/attempt=*/_SUCCESS")
+    chosen: dict[str, str] = {}
+    for m in markers:
+        attempt = m.rsplit("/", 1)[0]
+        batch = attempt.rsplit("/", 1)[0]
+        chosen.setdefault(batch, attempt)
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> str | None:
+    """Write one micro-batch exactly once, even when the batch is replayed.
+
+    A replayed batch whose earlier attempt committed is skipped; an attempt
+    that failed half-way is ignored by readers, and the new attempt writes
+    beside it.  Returns the written folder, or None when skipped.
+    """
+    batch_dir = f"{table_dir.rstrip('/')}/{BATCH}={batch_id:012d}"
+    if _glob(df.sparkSession, f"{batch_dir}/attempt=*/_SUCCESS"):
+        return None
+    path = f"{batch_dir}/attempt={new_stamp()}"
+    df.write.parquet(path)
+    return path
+
+
+def read_attempts(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """Every committed micro-batch of a streaming sink."""
+    paths = committed_attempts(spark, table_dir)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -52,14 +52,6 @@ def load_replace(table_dir: str, df: DataFrame, schema: StructType | None = None
     return write_parquet(out, table_dir)
 
 
-def write_leaf(df: DataFrame, table_dir: str, partition: Mapping[str, object]) -> str:
-    """Replace one partition of a leaf-versioned table; other partitions are untouched."""
-    leaf = "/".join(f"{k}={v}" for k, v in partition.items())
-    path = new_child(f"{table_dir.rstrip('/')}/{leaf}", SNAPSHOT)
-    df.drop(*partition.keys()).write.parquet(path)
-    return path
-
-
 def write_clustered(df: DataFrame, table: str, table_dir: str, distribute_by: Sequence[str],
                     sort_by: Sequence[str], buckets: int = 16) -> str:
     """Write a lookup table bucketed on its partition key and sorted on its clustering key.

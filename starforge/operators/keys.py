@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
+
 _PART = "__sk_part"
 _MONO = "__sk_mono"
 _OFFSET = "__sk_offset"
@@ -22,15 +24,22 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     row's position inside its partition comes from
     ``monotonically_increasing_id`` and the partition's starting offset from a
     running sum over per-partition counts.  That count table has one row per
-    partition, so broadcasting it is bounded; the fact itself is shuffled once.
+    partition, so broadcasting it is bounded; the rows are shuffled once.
+
+    The numbered rows are checkpointed to the shared checkpoint folder before
+    they are counted: the counts and the ids then come from the same stored
+    partitions, whatever plan produced the input, and a lost executor
+    re-reads them instead of re-deriving different partition boundaries.
     Rows that tie on the whole order may swap numbers.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MONO, F.monotonically_increasing_id()))
+              .withColumn(_MONO, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))

@@ -2,7 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# Column types by their Spark SQL names.
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(),
+    "double": DoubleType(), "timestamp": TimestampType(),
+    "whole": DecimalType(18, 0),  # decimal(18,0): whole numbers
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` using the type names above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name]))
+    return StructType(fields)
 
 # Field names of a raw activity-log line, in the order the log writes them.
 LOG_FIELDS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName",
@@ -19,57 +45,57 @@ EVENT_CSV_FIELDS = ["artist", "auth", "firstName", "gender", "itemInSession", "l
                     "sessionId", "song", "status", "ts", "userId"]
 
 # The raw log as its JSON lines carry it (numbers as JSON numbers).
-RAW_LOG = StructType.fromDDL(
+RAW_LOG = _schema(
     "artist string, auth string, firstName string, gender string, itemInSession bigint, "
     "lastName string, length double, level string, location string, method string, "
     "page string, registration double, sessionId bigint, song string, status bigint, "
     "ts bigint, userAgent string, userId string")
 
-RAW_SONG = StructType.fromDDL(
+RAW_SONG = _schema(
     "num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
     "artist_location string, artist_name string, song_id string, title string, "
     "duration double, year bigint")
 
-STAGE_EVENTS_TYPED = StructType.fromDDL(
+STAGE_EVENTS_TYPED = _schema(
     "artist string, auth string, firstName string, gender string, itemInSession int, "
     "lastName string, length double, level string, location string, method string, "
-    "page string, registration decimal(18,0), sessionId bigint, song string, status int, "
+    "page string, registration whole, sessionId bigint, song string, status int, "
     "ts bigint, userAgent string, userId int")
 
-STAGE_EVENTS_SCHEDULED = StructType.fromDDL(
+STAGE_EVENTS_SCHEDULED = _schema(
     "artist string, auth string, firstname string, gender string, iteminsession int, "
-    "lastname string, length decimal(18,0), level string, location string, method string, "
-    "page string, registration decimal(18,0), sessionid bigint, song string, status int, "
+    "lastname string, length whole, level string, location string, method string, "
+    "page string, registration whole, sessionid bigint, song string, status int, "
     "ts bigint, useragent string, userid int")
 
-STAGE_SONGS_TYPED = StructType.fromDDL(
+STAGE_SONGS_TYPED = _schema(
     "num_songs int, artist_id string, artist_latitude double, artist_longitude double, "
     "artist_location string, artist_name string, song_id string, title string, "
     "duration double, year int")
 
-STAGE_SONGS_SCHEDULED = StructType.fromDDL(
-    "num_songs int, artist_id string, artist_latitude decimal(18,0), "
-    "artist_longitude decimal(18,0), artist_location string, artist_name string, "
-    "song_id string, title string, duration decimal(18,0), year int")
+STAGE_SONGS_SCHEDULED = _schema(
+    "num_songs int, artist_id string, artist_latitude whole, "
+    "artist_longitude whole, artist_location string, artist_name string, "
+    "song_id string, title string, duration whole, year int")
 
-SONGPLAYS = StructType.fromDDL(
+SONGPLAYS = _schema(
     "songplay_id bigint, start_time timestamp, user_id int, level string, song_id string, "
     "artist_id string, session_id bigint, location string, user_agent string")
 
-SONGPLAYS_HASHED = StructType.fromDDL(
+SONGPLAYS_HASHED = _schema(
     "songplay_id string, start_time timestamp, user_id int, level string, song_id string, "
     "artist_id string, session_id bigint, location string, user_agent string")
 
-USERS = StructType.fromDDL(
+USERS = _schema(
     "user_id int, first_name string, last_name string, gender string, level string")
 
-SONGS = StructType.fromDDL(
+SONGS = _schema(
     "song_id string, title string, artist_id string, year int, duration double")
 
-ARTISTS = StructType.fromDDL(
+ARTISTS = _schema(
     "artist_id string, name string, location string, latitude double, longitude double")
 
-TIME = StructType.fromDDL(
+TIME = _schema(
     "start_time timestamp, hour int, day int, week int, month int, year int, weekday int")
 
 STAR = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS,

@@ -126,7 +126,7 @@ def describe_columns(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def distinct_value_counts(df: DataFrame, approximate: bool = False,
-                          rsd: float = 0.01) -> DataFrame:
+                          rsd: float = 0.03) -> DataFrame:
     """(ordinal, column_name, distinct_values) for every column, in one pass.
 
     NULL counts as one value when present and NaN, in a float column, as one

@@ -98,7 +98,8 @@ def load_lake(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     the same tables.
     """
     spark = log.sparkSession
-    write_partitioned(music.dim_songs_distinct(catalog), _t(out, "songs"), ["year", "artist_id"])
+    write_partitioned(music.dim_songs_distinct(catalog), _t(out, "songs"), ["year", "artist_id"],
+                      layout="hash")
     write_parquet(music.dim_artists_distinct(catalog), _t(out, "artists"))
     write_parquet(music.dim_users_distinct(log), _t(out, "users"))
     write_partitioned(music.dim_time_lake(log), _t(out, "time"), ["year", "month"])
@@ -175,7 +176,8 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
     demo_dim = arr.dim_demographics(demo)
     enforce(arr.arrivals_quality_checks(fact, port, date, visa, demo_dim), strict)
     write_partitioned(fact, _t(out, "fact_arrivals"), ["year", "month"])
-    write_partitioned(date, _t(out, "dim_arrival_date"), ["arr_year", "arr_month", "arr_week"])
+    write_partitioned(date, _t(out, "dim_arrival_date"), ["arr_year", "arr_month", "arr_week"],
+                      layout="hash")
     write_parquet(visa, _t(out, "dim_visa_type"))
     write_parquet(port, _t(out, "dim_port"))
     write_parquet(demo_dim, _t(out, "dim_demographics"))

@@ -18,15 +18,24 @@ def write_parquet(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str]) -> str:
+def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
+                      layout: str = "rebalance") -> str:
     """Replace a table partitioned into ``key=value`` folders.
 
-    The rebalance hint lets adaptive execution split a partition value that
-    holds a large share of the rows across several writers and merge small
-    ones, so each folder gets a few well-sized files.
+    ``layout="rebalance"`` (for facts: few folders, some very large) lets
+    adaptive execution split a partition value holding a large share of the
+    rows across several writers and merge small ones.  ``layout="hash"`` (for
+    dimensions laid out in many small folders, such as songs by year and
+    artist) sends each partition value to exactly one of the shuffle
+    partitions, so folders are written in parallel with one file each.
     """
     path = new_child(table_dir, SNAPSHOT)
-    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+    if layout == "hash":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = df.repartition(n, *by)
+    else:
+        arranged = df.hint("rebalance", *by)
+    arranged.write.partitionBy(*by).parquet(path)
     return path
 
 

@@ -89,9 +89,14 @@ def month_folder_filter(column: str, prefix: str, year: int, month: int):
 
 
 def scan_csv_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV file in a folder as text columns, skipping each header line."""
-    return (spark.read.option("header", "true").option("escape", '"')
-            .option("inferSchema", "false").option("encoding", "UTF-8").csv(path))
+    """Every CSV file in a folder as text columns, skipping each header line.
+
+    As with a plain CSV reader every field is text: an empty field is the
+    empty string, never NULL.
+    """
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("inferSchema", "false").option("encoding", "UTF-8").csv(path))
+    return raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

@@ -1,0 +1,70 @@
+"""SAS exports (SAS7BDAT or XPORT) read in parallel, one file per task."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+
+
+# pandas decodes the XPORT encoding of zero (all zero bytes) as the smallest
+# IBM float, 16**-65; no other value decodes to it.
+_XPORT_ZERO = 16.0 ** -65
+
+
+def _decoder(schema: StructType, encoding: str | None, chunksize: int, sas_format: str | None):
+    names = [f.name for f in schema.fields]
+    numeric = {f.name for f in schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    text = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+
+    def shape(chunk: pd.DataFrame, fmt: str) -> pd.DataFrame:
+        chunk = chunk.rename(columns={c: c.lower() for c in chunk.columns})
+        out = pd.DataFrame(index=chunk.index)
+        for name in names:
+            col = chunk[name] if name in chunk.columns else pd.Series([None] * len(chunk),
+                                                                     index=chunk.index)
+            if name in numeric:
+                values = pd.to_numeric(col, errors="coerce").astype("float64")
+                if fmt == "xport":
+                    values = values.mask(values.abs() == _XPORT_ZERO, 0.0)
+                out[name] = values
+            elif name in text:
+                cleaned = col.map(lambda v: v.decode(encoding or "latin-1")
+                                  if isinstance(v, bytes) else v)
+                # SAS stores a missing text value as blanks.
+                cleaned = cleaned.where(cleaned.notna() & (cleaned != ""), None)
+                out[name] = cleaned.astype(object)
+            else:
+                out[name] = col
+        return out
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                fmt = sas_format or ("xport" if path.lower().endswith((".xpt", ".xport"))
+                                     else "sas7bdat")
+                reader = pd.read_sas(io.BytesIO(bytes(content)), format=fmt,
+                                     encoding=encoding, chunksize=chunksize)
+                with reader:
+                    for chunk in reader:
+                        yield shape(chunk, fmt)
+
+    return decode
+
+
+def scan_sas(spark: SparkSession, path: str, schema: StructType, glob: str = "*",
+             encoding: str | None = "ISO-8859-1", chunksize: int = 100_000,
+             sas_format: str | None = None) -> DataFrame:
+    """Read every SAS export under ``path`` into typed rows.
+
+    Files are listed by Spark's ``binaryFile`` source; a large file is a
+    partition of its own, so monthly files decode in parallel, each in chunks
+    of ``chunksize`` rows.  Column names are matched case-insensitively to
+    ``schema``; missing values become NULL (SAS has no separate NaN).
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return files.mapInPandas(_decoder(schema, encoding, chunksize, sas_format), schema)

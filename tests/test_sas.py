@@ -1,0 +1,19 @@
+"""The SAS reader on a small made-up XPORT file with missing values and zeros."""
+
+from __future__ import annotations
+
+from starforge.schemas import _schema
+from starforge.sources.sas import scan_sas
+from tests.xport import write_xport
+
+
+def test_xport_files_read_in_parallel(spark, scratch):
+    # Made-up arrival records for the test.
+    write_xport(f"{scratch}/a.xpt", "arr", [("cicid", "num"), ("i94port", "char"), ("arrdate", "num")],
+                [(1.0, "NYC", 20545.0), (2.0, None, None), (-3.25, "LOS ANGELES", 0.0)])
+    write_xport(f"{scratch}/b.xpt", "arr", [("cicid", "num"), ("i94port", "char"), ("arrdate", "num")],
+                [(4.0, "SFR", 0.1)])
+    schema = _schema("cicid double, i94port string, arrdate double")
+    got = sorted(tuple(r) for r in scan_sas(spark, scratch, schema, glob="*.xpt").collect())
+    assert got == [(-3.25, "LOS ANGELES", 0.0), (1.0, "NYC", 20545.0), (2.0, None, None),
+                   (4.0, "SFR", 0.1)]

@@ -1,0 +1,84 @@
+"""A minimal SAS XPORT (version 5) writer for building reader fixtures.
+
+The files it writes are made up for tests; pandas reads them with
+``pandas.read_sas(format="xport")``.  Numbers are 8-byte IBM floats, missing
+numbers are SAS '.', text is fixed-width and blank-padded.
+"""
+
+from __future__ import annotations
+
+import math
+import struct
+
+DATE = "01JAN16:00:00:00"
+LIBRARY = "HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000  "
+MEMBER = "HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140  "
+DESCRIPTOR = "HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000  "
+OBS = "HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000  "
+
+
+def ibm_double(x) -> bytes:
+    """An IEEE double as an 8-byte IBM hexadecimal float; None or NaN as SAS missing."""
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return b"\x2e" + b"\x00" * 7
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(float(x))
+    exponent = 0
+    while x >= 1:
+        x /= 16
+        exponent += 1
+    while x < 1 / 16:
+        x *= 16
+        exponent -= 1
+    mantissa = int(x * (1 << 56))
+    return bytes([sign | (exponent + 64)]) + mantissa.to_bytes(7, "big")
+
+
+def _record(text: str | bytes) -> bytes:
+    raw = text.encode("ascii") if isinstance(text, str) else text
+    return raw.ljust(80, b" ")
+
+
+def write_xport(path: str, name: str, columns: list[tuple[str, str]], rows: list[tuple]) -> None:
+    """Write ``rows`` as one data set; ``columns`` are (name, 'num' | 'char')."""
+    widths = []
+    for i, (col, kind) in enumerate(columns):
+        if kind == "num":
+            widths.append(8)
+        else:
+            longest = max((len((r[i] or "").encode("latin-1")) for r in rows), default=1)
+            widths.append(max(1, longest))
+    out = bytearray()
+    out += _record(LIBRARY)
+    out += _record("SAS     SAS     SASLIB  6.06    bsd4.2  " + " " * 24 + DATE)
+    out += _record(DATE)
+    out += _record(MEMBER) + _record(DESCRIPTOR)
+    out += _record("SAS     " + name.upper().ljust(8) + "SASDATA 6.06    bsd4.2  " + " " * 24 + DATE)
+    out += _record(DATE + " " * 16 + " " * 40 + "        ")
+    out += _record(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}"
+                   "00000000000000000000  ")
+    names = bytearray()
+    position = 0
+    for i, ((col, kind), width) in enumerate(zip(columns, widths)):
+        names += struct.pack(">hhhh8s40s8shhh2s8shhl52s", 1 if kind == "num" else 2, 0, width,
+                             i + 1, col.upper().encode("ascii").ljust(8), b" " * 40, b" " * 8,
+                             0, 0, 0, b"\x00\x00", b" " * 8, 0, 0, position, b"\x00" * 52)
+        position += width
+    if len(names) % 80:
+        names += b" " * (80 - len(names) % 80)
+    out += names
+    out += _record(OBS)
+    data = bytearray()
+    for row in rows:
+        for value, (col, kind), width in zip(row, columns, widths):
+            if kind == "num":
+                data += ibm_double(value)
+            else:
+                data += (value or "").encode("latin-1").ljust(width, b" ")
+    if len(data) % 80:
+        data += b" " * (80 - len(data) % 80)
+    out += data
+    with open(path, "wb") as fh:
+        fh.write(bytes(out))

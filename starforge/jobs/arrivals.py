@@ -49,7 +49,12 @@ def _fact_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _demo_dim(spark: SparkSession, root: str) -> DataFrame:
-    return arr.dim_demographics(arr.clean_demographics(_demographics(spark, root)))
+    return arr.dim_demographics(_demo_rows(spark, root))
+
+
+def _demo_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The demographics dimension's rows without its id (for reports that do not use it)."""
+    return arr.clean_demographics(_demographics(spark, root))
 
 
 def clean_arrivals(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -118,7 +123,7 @@ def arrivals_quality_checks(spark: SparkSession, root: str, strict: bool = False
 
 def arrivals_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact state and port codes with no row in their dimension."""
-    return arr.arrivals_foreign_keys(_fact_codes(spark, root), _demo_dim(spark, root),
+    return arr.arrivals_foreign_keys(_fact_codes(spark, root), _demo_rows(spark, root),
                                      arr.dim_port(_ports(spark, root)))
 
 
@@ -178,8 +183,7 @@ def monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per state beside population, foreign-born and household size."""
-    return analytics.arrivals_by_state(_fact_codes(spark, root),
-                                       _demo_dim(spark, root))
+    return analytics.arrivals_by_state(_fact_codes(spark, root), _demo_rows(spark, root))
 
 
 def arrival_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
+# Inputs whose estimated size is at most this many bytes are numbered by one
+# ordered window instead of range partitions (a few megabytes fit one task).
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
+
 _PART = "__sk_part"
 _MONO = "__sk_mono"
 _OFFSET = "__sk_offset"
@@ -30,9 +34,13 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     they are counted: the counts and the ids then come from the same stored
     partitions, whatever plan produced the input, and a lost executor
     re-reads them instead of re-deriving different partition boundaries.
-    Rows that tie on the whole order may swap numbers.
+    Rows that tie on the whole order may swap numbers.  An input estimated
+    at a few megabytes at most is numbered by one ordered window instead.
     """
     spark = df.sparkSession
+    if estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        ordered = Window.orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(ordered) - 1 + F.lit(start)).cast("long"))
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
@@ -49,6 +57,17 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
             .drop(_PART, _MONO, _OFFSET))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan.
+
+    Without column statistics the estimate only grows through the plan (a
+    filter or aggregate keeps its input's size, a join multiplies), so a
+    small estimate means small data.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def unique_id(df: DataFrame, name: str = "id") -> DataFrame:
     """A unique, not consecutive 64-bit id per row.
 

@@ -203,3 +203,9 @@ def arrivals_star_load(spark: SparkSession, root: str, out: str | None = None,
     return loads.load_arrivals_star(_records(spark, root), _ports(spark, root),
                                     _demographics(spark, root),
                                     out or scratch_dir(spark, "arrivals"), min_rows)
+
+
+def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port of entry with the port's label."""
+    return analytics.arrivals_by_port(_fact_codes(spark, root),
+                                      read_table(spark, root, "code_labels"))

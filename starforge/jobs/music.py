@@ -180,3 +180,13 @@ def songplays_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
                                        "artist_id", "artist_id"))
             .unionByName(orphan_counts(fact, "user_id", music.dim_users_distinct(log),
                                        "user_id", "user_id")))
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: plays, distinct listeners, sessions and paid plays."""
+    return analytics.daily_activity(_log(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listening session: plays, distinct songs, first and last play."""
+    return analytics.session_summary(_log(spark, root))

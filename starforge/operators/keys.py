@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import scratch_dir
 
 # Inputs whose estimated size is at most this many bytes are numbered by one
 # ordered window instead of range partitions (a few megabytes fit one task).
@@ -30,9 +30,9 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     running sum over per-partition counts.  That count table has one row per
     partition, so broadcasting it is bounded; the rows are shuffled once.
 
-    The numbered rows are checkpointed to the shared checkpoint folder before
-    they are counted: the counts and the ids then come from the same stored
-    partitions, whatever plan produced the input, and a lost executor
+    The numbered rows are written as Parquet to the shared checkpoint folder
+    before they are counted: the counts and the ids then come from the same
+    stored rows, whatever plan produced the input, and a lost executor
     re-reads them instead of re-deriving different partition boundaries.
     Rows that tie on the whole order may swap numbers.  An input estimated
     at a few megabytes at most is numbered by one ordered window instead.
@@ -41,13 +41,14 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     if estimated_bytes(df) <= SMALL_INPUT_BYTES:
         ordered = Window.orderBy(*order)
         return df.withColumn(name, (F.row_number().over(ordered) - 1 + F.lit(start)).cast("long"))
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MONO, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    stored = scratch_dir(spark, "sequence")
+    (df.repartitionByRange(n, *order)
+     .sortWithinPartitions(*order)
+     .withColumn(_PART, F.spark_partition_id())
+     .withColumn(_MONO, F.monotonically_increasing_id())
+     .write.parquet(stored))
+    ranged = spark.read.parquet(stored)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))

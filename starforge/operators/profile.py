@@ -80,9 +80,10 @@ def missing_report(df: DataFrame, above_percent: float) -> DataFrame:
     """(column_name, percent_missing) strictly above ``above_percent``, worst first."""
     counts = missing_counts(df)
     pct = (F.col("missing").cast("double") * 100.0) / F.col("rows").cast("double")
-    return (counts.select("column_name", pct.alias("percent_missing"))
-            .where(F.col("percent_missing") > F.lit(float(above_percent)))
-            .orderBy(F.desc("percent_missing"), F.asc("column_name")))
+    report = (counts.select("column_name", pct.alias("percent_missing"))
+              .where(F.col("percent_missing") > F.lit(float(above_percent))))
+    return report.repartition(1).sortWithinPartitions(F.desc("percent_missing"),
+                                                      F.asc("column_name"))
 
 
 def sparse_columns(df: DataFrame, threshold: float = 0.7) -> list[str]:

@@ -180,6 +180,16 @@ def preview(df: DataFrame, n: int, order: Sequence[str | Column] | None = None)
     return df.orderBy(*order).limit(n) if order else df.limit(n)
 
 
+def sort_bounded(df: DataFrame, *by: str | Column) -> DataFrame:
+    """Order a result known to hold few rows (a top-k, one row per column).
+
+    The rows are gathered into one partition by a shuffle and sorted there,
+    which skips the sampling job a range-partitioned sort needs.  Only for
+    results whose size is bounded by construction.
+    """
+    return df.repartition(1).sortWithinPartitions(*by)
+
+
 def sort_rows(df: DataFrame, by: Sequence[str | Column], ascending: bool = True) -> DataFrame:
     """Order the rows."""
     return df.orderBy(*by, ascending=ascending)

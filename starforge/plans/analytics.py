@@ -14,7 +14,7 @@ from starforge.functions.time import (
     epoch_seconds_text,
     utc_date,
 )
-from starforge.operators.relational import BROADCAST_MAX_ROWS, filter_plays
+from starforge.operators.relational import BROADCAST_MAX_ROWS, filter_plays, sort_bounded
 
 
 def top_played(counts: DataFrame, dim: DataFrame, key: str, label: str,
@@ -29,9 +29,9 @@ def top_played(counts: DataFrame, dim: DataFrame, key: str, label: str,
     top = counts.where(F.col(key).isNotNull()).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     labels = dim.select(key, F.col(label).alias(label_as))
-    return (labels.join(F.broadcast(ranked), key)
-            .select("rank", key, label_as, F.col("plays").cast("long").alias("plays"))
-            .orderBy("rank"))
+    return sort_bounded(labels.join(F.broadcast(ranked), key)
+                        .select("rank", key, label_as, F.col("plays").cast("long").alias("plays")),
+                        "rank")
 
 
 def plays_by_hour(log: DataFrame) -> DataFrame:
@@ -182,3 +182,44 @@ def decode_arrivals(fact: DataFrame, labels: DataFrame,
         out = decode_codes(out, column, code_lookup(labels, code_set, alias), alias, default,
                            broadcast=small)
     return out.select("id", *plan.keys())
+
+
+def daily_activity(log: DataFrame) -> DataFrame:
+    """Per UTC day of play: plays, distinct listeners and sessions, and paid plays."""
+    plays = filter_plays(log).select(
+        utc_date("ts").alias("play_date"), parse_int(F.col("userId").cast("string")).alias("user_id"),
+        F.col("sessionId").alias("session_id"), F.col("level"))
+    return (plays.groupBy("play_date")
+            .agg(F.count(F.lit(1)).cast("long").alias("plays"),
+                 F.count_distinct("user_id").cast("long").alias("users"),
+                 F.count_distinct("session_id").cast("long").alias("sessions"),
+                 F.count_if(F.col("level") == "paid").cast("long").alias("paid_plays")))
+
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per (user, session) of plays: plays, distinct songs, first and last play instant.
+
+    Distinct songs are counted by grouping (session, song) first, so a very
+    long session is combined map-side instead of gathered into one task.
+    """
+    plays = filter_plays(log).select(
+        parse_int(F.col("userId").cast("string")).alias("user_id"),
+        F.col("sessionId").alias("session_id"), "song", "ts")
+    per_song = (plays.groupBy("user_id", "session_id", "song")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"),
+                     F.max("ts").alias("last")))
+    return (per_song.groupBy("user_id", "session_id")
+            .agg(F.sum("n").cast("long").alias("plays"),
+                 F.count("song").cast("long").alias("songs"),
+                 epoch_ms_to_timestamp(F.min("first")).alias("first_play"),
+                 epoch_ms_to_timestamp(F.max("last")).alias("last_play")))
+
+
+def arrivals_by_port(fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """Arrivals per port code with the port's label; unlisted codes keep a NULL label."""
+    counts = (fact.where(F.col("port_code").isNotNull()).groupBy("port_code")
+              .agg(F.count(F.lit(1)).cast("long").alias("arrivals")))
+    small = labels.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    named = decode_codes(counts, "port_code", code_lookup(labels, "port", "port"), "port",
+                         broadcast=small)
+    return named.select("port_code", "port", "arrivals")

@@ -28,7 +28,7 @@ from starforge.functions.time import (
 )
 from starforge.operators.keys import sequence_key, unique_id
 from starforge.operators.merge import insert_ignore, upsert_columns
-from starforge.operators.relational import filter_plays, join_catalog, join_equal
+from starforge.operators.relational import filter_plays, join_catalog, join_equal, sort_bounded
 
 # Total order of log lines; only identical repeated lines tie.
 PLAY_ORDER = ("ts", "sessionId", "itemInSession")
@@ -257,8 +257,8 @@ def songplays_row_first(log: DataFrame, catalog: DataFrame, n: int) -> DataFrame
     first = songplays_row_from_dims(plays, dim_songs_first(catalog), dim_artists_first(catalog),
                                     with_id=False)
     ordered = Window.orderBy(*PLAY_ORDER)
-    return (first.withColumn("songplay_id", F.row_number().over(ordered).cast("long"))
-            .select(*FACT_COLUMNS).orderBy("start_time", "songplay_id"))
+    numbered = first.withColumn("songplay_id", F.row_number().over(ordered).cast("long"))
+    return sort_bounded(numbered.select(*FACT_COLUMNS), "start_time", "songplay_id")
 
 
 def matched_plays(songplays: DataFrame) -> DataFrame:

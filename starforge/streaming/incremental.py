@@ -36,8 +36,6 @@ LOG_WITH_FILE = StructType([StructField("log_file", StringType()), *RAW_LOG.fiel
 # all earlier ones without reading the target.
 BATCH_ID_SHIFT = 40
 
-USER_STATE = ("user_id", "first_name", "last_name", "gender", "level")
-
 
 def read_log_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,25 +46,27 @@ def read_log_stream(spark: SparkSession, source_dir: str,
     return reader.json(source_dir)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
+def _trigger(writer, available_now: bool, interval: str = "1 minute"):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 def load_incremental(spark: SparkSession, source_dir: str, target_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None,
+                     interval: str = "1 minute") -> StreamingQuery:
     """Stage each newly arrived log file once into an append-only Parquet target.
 
     Lines are typed as the staging table types them, with the file name kept.
     Returns the running query; with ``available_now`` it stops once every
-    file present at start is loaded.
+    file present at start is loaded, otherwise it polls every ``interval``.
     """
     stream = read_log_stream(spark, source_dir, max_files_per_trigger)
     staged = music.stage_events_typed(stream, keep_log_file=True)
     writer = (staged.writeStream.format("parquet").option("path", target_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _trigger(writer, available_now).start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_incremental_target(spark: SparkSession, target_dir: str) -> DataFrame:

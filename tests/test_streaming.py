@@ -86,3 +86,23 @@ def test_backfill_rebuilds_only_its_month(spark, scratch):
     got = {(r.month, r.level) for r in read_newest_partitions(spark, target, 2).collect()}
     assert got == {(1, "free"), (11, "paid")}
     assert music.stage_events_typed(log).count() == 2
+
+
+def test_stop_mid_run_then_restart_repeats_and_skips_nothing(spark, scratch):
+    import time
+    src, target, ckpt = f"{scratch}/src", f"{scratch}/target", f"{scratch}/ckpt"
+    for day in range(1, 6):
+        _file(src, f"log_data/2018/11/2018-11-0{day}-events-000.json",
+              [_play(day * 1000 + i, "free", item=i) for i in range(3)])
+    query = incremental.load_incremental(spark, src, target, ckpt, available_now=False,
+                                         max_files_per_trigger=1, interval="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 1:
+            break
+        time.sleep(0.2)
+    query.stop()
+    incremental.load_incremental(spark, src, target, ckpt).awaitTermination()
+    got = sorted(r.ts for r in incremental.read_incremental_target(spark, target).collect())
+    assert got == sorted(day * 1000 + i for day in range(1, 6) for i in range(3))

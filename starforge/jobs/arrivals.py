@@ -11,7 +11,7 @@ from starforge.operators.quality import enforce
 from starforge.operators.relational import rename_columns
 from starforge.plans import analytics, loads
 from starforge.plans import arrivals as arr
-from starforge.session import scratch_dir, use_utc
+from starforge.session import materialize, scratch_dir, use_utc
 from starforge.sources.tables import read_table
 
 # The raw records must exceed this many rows before a load proceeds.  The
@@ -38,8 +38,13 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
     return arr.clean_arrivals(_records(spark, root))
 
 
+def _cleaned_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned records written once to the shared folder, for jobs that read them several times."""
+    return materialize(_cleaned(spark, root), "cleaned-arrivals")
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = _cleaned(spark, root)
+    cleaned = _cleaned_stored(spark, root)
     return arr.fact_arrivals(cleaned, arr.dim_visa_type(cleaned))
 
 
@@ -111,7 +116,7 @@ def dim_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_quality_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """The eight checks of the arrivals star as rows; with ``strict`` a failure raises."""
-    cleaned = _cleaned(spark, root)
+    cleaned = _cleaned_stored(spark, root)
     visa = arr.dim_visa_type(cleaned)
     checks = arr.arrivals_quality_checks(
         arr.fact_arrivals(cleaned, visa), arr.dim_port(_ports(spark, root)),

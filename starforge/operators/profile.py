@@ -149,16 +149,22 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str],
                    key_filter: Column | None = None) -> DataFrame:
     """Keys found in more than one row: ``rows`` and ``versions`` (distinct whole rows).
 
-    NULLs compare equal and so do NaNs.  Whole rows are first counted per
-    distinct row (partial aggregation absorbs exact copies map-side), then
-    rolled up to the key.
+    NULLs compare equal and so do NaNs.  Only the key columns are shuffled to
+    find repeated keys; the whole rows of those keys alone (usually a small
+    share) are then semi-joined back and counted per distinct row.
     """
     src = df.where(key_filter) if key_filter is not None else df
-    per_row = src.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = (src.groupBy(*[_q(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(*[_q(k).alias(f"__k{i}") for i, k in enumerate(keys)]))
+    cond = None
+    for i, k in enumerate(keys):
+        term = src[f"`{k}`"].eqNullSafe(repeated[f"__k{i}"])
+        cond = term if cond is None else cond & term
+    rows = src.join(repeated, cond, "left_semi")
+    per_row = rows.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return (per_row.groupBy(*[_q(k) for k in keys])
             .agg(F.sum("__n").cast("long").alias("rows"),
-                 F.count(F.lit(1)).cast("long").alias("versions"))
-            .where(F.col("rows") > 1))
+                 F.count(F.lit(1)).cast("long").alias("versions")))
 
 
 def is_float_column(df: DataFrame, name: str) -> bool:

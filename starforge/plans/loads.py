@@ -34,6 +34,7 @@ from starforge.sinks.writers import (
     write_parquet,
     write_partitioned,
 )
+from starforge.session import materialize
 from starforge.sources.files import month_folder_filter
 
 
@@ -160,16 +161,16 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
                        strict: bool = True) -> DataFrame:
     """Arrivals load: clean, build the star, check it, and only then write.
 
-    The cleaned records are checkpointed to the shared folder once, so the
-    dimensions and the fact are built from the same rows and the cleaning
+    The cleaned records are written once to the shared checkpoint folder, so
+    the dimensions and the fact are built from the same rows and the cleaning
     scan is not repeated per output.  Nothing is written when the size check
     or any quality check fails.
     """
     spark = records.sparkSession
     check_min_rows(records, min_rows)
-    cleaned = arr.clean_arrivals(records, None, threshold).checkpoint(eager=True)
+    cleaned = materialize(arr.clean_arrivals(records, None, threshold), "cleaned-arrivals")
     demo = arr.clean_demographics(demographics, threshold)
-    visa = arr.dim_visa_type(cleaned).checkpoint(eager=True)
+    visa = materialize(arr.dim_visa_type(cleaned), "visa-types")
     date = arr.dim_arrival_date(cleaned)
     port = arr.dim_port(ports)
     fact = arr.fact_arrivals(cleaned, visa)

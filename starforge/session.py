@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/starforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a result that feeds several outputs: they all read
+    the same stored rows, a lost executor re-reads them instead of
+    recomputing, and the stored columns prune like any Parquet table.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

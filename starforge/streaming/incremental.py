@@ -25,6 +25,7 @@ from starforge.sinks.versions import (
     read_latest,
     write_batch_once,
 )
+from starforge.session import materialize
 from starforge.sinks.writers import write_partitioned
 from starforge.sources.files import month_folder_filter
 
@@ -79,12 +80,13 @@ def stream_songplays(spark: SparkSession, source_dir: str, catalog: DataFrame,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append row-variant songplays for each newly arrived log file.
 
-    The catalog lookup is computed once and checkpointed to the shared
-    folder.  Within a micro-batch plays are numbered in time order; the block
+    The catalog lookup is computed once and written to the shared
+    checkpoint folder.  Within a micro-batch plays are numbered in time order; the block
     of ids is ``batch_id << 40``, so later batches always get larger ids.
     """
-    lookup = music.catalog_lookup_first(music.dim_songs_first(catalog),
-                                        music.dim_artists_first(catalog)).checkpoint(eager=True)
+    lookup = materialize(music.catalog_lookup_first(music.dim_songs_first(catalog),
+                                                    music.dim_artists_first(catalog)),
+                         "catalog-lookup")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         fact = music.songplays_from_lookup(batch, lookup, with_id=False)

@@ -29,6 +29,7 @@ from starforge.sinks.writers import (
     load_append,
     load_replace,
     reset_tables,
+    run_concurrently,
     write_clustered,
     write_csv_quoted,
     write_parquet,
@@ -50,27 +51,32 @@ def load_star_row(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """
     spark = log.sparkSession
     reset_tables(spark, out, schemas.STAR)
-    write_parquet(music.dim_songs_first(catalog), _t(out, "songs"))
-    write_parquet(music.dim_artists_first(catalog), _t(out, "artists"))
+    run_concurrently(
+        lambda: write_parquet(music.dim_songs_first(catalog), _t(out, "songs")),
+        lambda: write_parquet(music.dim_artists_first(catalog), _t(out, "artists")))
     songs = read_latest(spark, _t(out, "songs"))
     artists = read_latest(spark, _t(out, "artists"))
-    write_parquet(music.dim_users_current(log), _t(out, "users"))
-    write_parquet(music.dim_time_row(log), _t(out, "time"))
-    write_parquet(music.songplays_row_from_dims(log, songs, artists), _t(out, "songplays"))
+    run_concurrently(
+        lambda: write_parquet(music.dim_users_current(log), _t(out, "users")),
+        lambda: write_parquet(music.dim_time_row(log), _t(out, "time")),
+        lambda: write_parquet(music.songplays_row_from_dims(log, songs, artists),
+                              _t(out, "songplays")))
     return read_latest(spark, _t(out, "songplays"))
 
 
 def load_serving_tables(events: DataFrame, out: str, buckets: int = 16) -> DataFrame:
     """Serving load: the quoted CSV extract and three tables laid out for their lookups."""
     extract = serving.event_extract(events)
-    write_csv_quoted(extract, _t(out, "event_extract"))
-    write_clustered(serving.session_item_table(events), "session_item_table",
-                    _t(out, "session_item_table"), ["session_id"], ["item_in_session"], buckets)
-    write_clustered(serving.user_session_playlist(events), "user_session_playlist",
-                    _t(out, "user_session_playlist"), ["user_id", "session_id"],
-                    ["item_in_session"], buckets)
-    write_clustered(serving.song_listeners(events), "song_listeners",
-                    _t(out, "song_listeners"), ["song"], ["user_id"], buckets)
+    run_concurrently(
+        lambda: write_csv_quoted(extract, _t(out, "event_extract")),
+        lambda: write_clustered(serving.session_item_table(events), "session_item_table",
+                                _t(out, "session_item_table"), ["session_id"],
+                                ["item_in_session"], buckets),
+        lambda: write_clustered(serving.user_session_playlist(events), "user_session_playlist",
+                                _t(out, "user_session_playlist"), ["user_id", "session_id"],
+                                ["item_in_session"], buckets),
+        lambda: write_clustered(serving.song_listeners(events), "song_listeners",
+                                _t(out, "song_listeners"), ["song"], ["user_id"], buckets))
     return extract
 
 
@@ -79,8 +85,9 @@ def load_warehouse(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     spark = log.sparkSession
     reset_tables(spark, out, {"staging_events": schemas.STAGE_EVENTS_TYPED,
                               "staging_songs": schemas.STAGE_SONGS_TYPED, **schemas.STAR})
-    load_replace(_t(out, "staging_events"), music.stage_events_typed(log))
-    load_replace(_t(out, "staging_songs"), music.stage_songs_typed(catalog))
+    run_concurrently(
+        lambda: load_replace(_t(out, "staging_events"), music.stage_events_typed(log)),
+        lambda: load_replace(_t(out, "staging_songs"), music.stage_songs_typed(catalog)))
     events = read_latest(spark, _t(out, "staging_events"))
     songs = read_latest(spark, _t(out, "staging_songs"))
     load_replace(_t(out, "songplays"), music.songplays_warehouse(events, songs), schemas.SONGPLAYS)
@@ -99,12 +106,14 @@ def load_lake(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     the same tables.
     """
     spark = log.sparkSession
-    write_partitioned(music.dim_songs_distinct(catalog), _t(out, "songs"), ["year", "artist_id"],
-                      layout="hash")
-    write_parquet(music.dim_artists_distinct(catalog), _t(out, "artists"))
-    write_parquet(music.dim_users_distinct(log), _t(out, "users"))
-    write_partitioned(music.dim_time_lake(log), _t(out, "time"), ["year", "month"])
-    write_partitioned(music.songplays_lake(log, catalog), _t(out, "songplays"), ["year", "month"])
+    run_concurrently(
+        lambda: write_partitioned(music.dim_songs_distinct(catalog), _t(out, "songs"),
+                                  ["year", "artist_id"], layout="hash"),
+        lambda: write_parquet(music.dim_artists_distinct(catalog), _t(out, "artists")),
+        lambda: write_parquet(music.dim_users_distinct(log), _t(out, "users")),
+        lambda: write_partitioned(music.dim_time_lake(log), _t(out, "time"), ["year", "month"]),
+        lambda: write_partitioned(music.songplays_lake(log, catalog), _t(out, "songplays"),
+                                  ["year", "month"]))
     return read_latest(spark, _t(out, "songplays")).select(*music.FACT_COLUMNS, "year", "month")
 
 
@@ -136,18 +145,20 @@ def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
             raise ValueError("backfill needs an execution date")
         log = log.where(month_folder_filter("log_file", log_prefix, execution_date.year,
                                             execution_date.month))
-    load_replace(_t(out, "staging_events"), music.stage_events_scheduled(log))
-    load_replace(_t(out, "staging_songs"), music.stage_songs_scheduled(catalog))
+    run_concurrently(
+        lambda: load_replace(_t(out, "staging_events"), music.stage_events_scheduled(log)),
+        lambda: load_replace(_t(out, "staging_songs"), music.stage_songs_scheduled(catalog)))
     events = read_latest(spark, _t(out, "staging_events"))
     songs = read_latest(spark, _t(out, "staging_songs"))
     load_append(_t(out, "songplays"), music.songplays_scheduled_staged(events, songs),
                 schemas.SONGPLAYS_HASHED)
     plays_log = _staged_as_log(events)
-    load_replace(_t(out, "users"), music.dim_users_distinct(plays_log))
-    load_replace(_t(out, "songs"), music.dim_songs_distinct(catalog))
-    load_replace(_t(out, "artists"), music.dim_artists_distinct(catalog))
     fact = read_batches(spark, _t(out, "songplays"), schemas.SONGPLAYS_HASHED)
-    load_replace(_t(out, "time"), music.dim_time_fact(fact))
+    run_concurrently(
+        lambda: load_replace(_t(out, "users"), music.dim_users_distinct(plays_log)),
+        lambda: load_replace(_t(out, "songs"), music.dim_songs_distinct(catalog)),
+        lambda: load_replace(_t(out, "artists"), music.dim_artists_distinct(catalog)),
+        lambda: load_replace(_t(out, "time"), music.dim_time_fact(fact)))
     checks = union_checks(*[
         null_count_check(read_latest(spark, _t(out, table)) if table != "songplays" else fact,
                          column, f"{table}.{column}")
@@ -176,10 +187,11 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
     fact = arr.fact_arrivals(cleaned, visa)
     demo_dim = arr.dim_demographics(demo)
     enforce(arr.arrivals_quality_checks(fact, port, date, visa, demo_dim), strict)
-    write_partitioned(fact, _t(out, "fact_arrivals"), ["year", "month"])
-    write_partitioned(date, _t(out, "dim_arrival_date"), ["arr_year", "arr_month", "arr_week"],
-                      layout="hash")
-    write_parquet(visa, _t(out, "dim_visa_type"))
-    write_parquet(port, _t(out, "dim_port"))
-    write_parquet(demo_dim, _t(out, "dim_demographics"))
+    run_concurrently(
+        lambda: write_partitioned(fact, _t(out, "fact_arrivals"), ["year", "month"]),
+        lambda: write_partitioned(date, _t(out, "dim_arrival_date"),
+                                  ["arr_year", "arr_month", "arr_week"], layout="hash"),
+        lambda: write_parquet(visa, _t(out, "dim_visa_type")),
+        lambda: write_parquet(port, _t(out, "dim_port")),
+        lambda: write_parquet(demo_dim, _t(out, "dim_demographics")))
     return read_latest(spark, _t(out, "fact_arrivals")).select(*fact.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -83,8 +84,11 @@ def reset_tables(spark: SparkSession, root: str, schemas: Mapping[str, StructTyp
     Each table gets a new empty snapshot, which supersedes anything stored
     before; earlier versions are left in place.
     """
-    return {name: write_parquet(spark.createDataFrame([], schema), f"{root.rstrip('/')}/{name}")
-            for name, schema in schemas.items()}
+    names = list(schemas)
+    paths = run_concurrently(*[
+        (lambda n=n: write_parquet(spark.createDataFrame([], schemas[n]), f"{root.rstrip('/')}/{n}"))
+        for n in names])
+    return dict(zip(names, paths))
 
 
 def query_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
@@ -92,3 +96,18 @@ def query_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def run_concurrently(*writes: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Each write is its own job; submitting them from separate threads lets
+    the scheduler overlap them instead of leaving executors idle between
+    jobs.  The first failure is raised after every write has finished.
+    """
+    if len(writes) <= 1:
+        return [w() for w in writes]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+        wait(futures)
+    return [f.result() for f in futures]

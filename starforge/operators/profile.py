@@ -86,19 +86,24 @@ def missing_report(df: DataFrame, above_percent: float) -> DataFrame:
                                                       F.asc("column_name"))
 
 
-def sparse_columns(df: DataFrame, threshold: float = 0.7) -> list[str]:
-    """Columns whose missing count is strictly above ``threshold`` times the rows.
-
-    The comparison is exact (63 of 90 is kept at 0.7, 64 of 90 is not).  One
-    aggregate row of counts is brought to the driver.
-    """
+def missing_profile(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """(row count, missing count per column) from one aggregate pass; one row reaches the driver."""
     aggs = [F.count_if(is_missing(df, c)).cast("long").alias(f"__m{i}")
             for i, c in enumerate(df.columns)]
     row = df.agg(*aggs, F.count(F.lit(1)).cast("long").alias("__rows")).first()
-    rows = row["__rows"]
+    return row["__rows"], {c: row[f"__m{i}"] for i, c in enumerate(df.columns)}
+
+
+def sparse_columns(df: DataFrame, threshold: float = 0.7,
+                   profile: tuple[int, dict[str, int]] | None = None) -> list[str]:
+    """Columns whose missing count is strictly above ``threshold`` times the rows.
+
+    The comparison is exact (63 of 90 is kept at 0.7, 64 of 90 is not).  A
+    profile already computed by ``missing_profile`` can be passed in.
+    """
+    rows, missing = profile or missing_profile(df)
     share = Fraction(str(threshold))
-    return [c for i, c in enumerate(df.columns)
-            if row[f"__m{i}"] * share.denominator > share.numerator * rows]
+    return [c for c in df.columns if missing[c] * share.denominator > share.numerator * rows]
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = 0.7) -> DataFrame:

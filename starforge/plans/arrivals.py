@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from starforge.functions.time import WEEKDAY_SUNDAY_1, calendar_parts, sas_date
 from starforge.operators.keys import sequence_key
-from starforge.operators.profile import dedup_by_key, drop_sparse_columns
+from starforge.operators.profile import (
+    dedup_by_key,
+    drop_sparse_columns,
+    missing_profile,
+    sparse_columns,
+)
 from starforge.operators.quality import (
+    CheckFailed,
     check_cardinality_covered,
     check_cardinality_equal,
-    check_min_rows,
     null_count_check,
     orphan_counts,
     union_checks,
@@ -47,12 +52,14 @@ def clean_arrivals(records: DataFrame, min_rows: int | None = None,
     """Size check, drop mostly-missing columns, drop rows without an id, one row per id.
 
     With ``min_rows`` the input must have strictly more rows or the step
-    fails.  A record id with several differing rows keeps one whole row (the
+    fails; the row count comes from the same pass that profiles missing
+    values.  A record id with several differing rows keeps one whole row (the
     same one on every run).
     """
-    if min_rows is not None:
-        check_min_rows(records, min_rows)
-    kept = drop_sparse_columns(records, threshold)
+    rows, missing = missing_profile(records)
+    if min_rows is not None and rows <= min_rows:
+        raise CheckFailed(f"expected more than {min_rows} rows, found {rows}")
+    kept = records.drop(*sparse_columns(records, threshold, (rows, missing)))
     return dedup_by_key(drop_missing_keys(kept, ["cicid"]), ["cicid"])
 
 

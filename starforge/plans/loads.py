@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.operators.quality import (
     CHECK_SCHEMA,
-    check_min_rows,
     enforce,
     null_count_check,
     union_checks,
@@ -178,8 +177,7 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
     or any quality check fails.
     """
     spark = records.sparkSession
-    check_min_rows(records, min_rows)
-    cleaned = materialize(arr.clean_arrivals(records, None, threshold), "cleaned-arrivals")
+    cleaned = materialize(arr.clean_arrivals(records, min_rows, threshold), "cleaned-arrivals")
     demo = arr.clean_demographics(demographics, threshold)
     visa = materialize(arr.dim_visa_type(cleaned), "visa-types")
     date = arr.dim_arrival_date(cleaned)

@@ -3,6 +3,9 @@
 from starforge.sources.tables import read_table
 from starforge.sources.files import (
     scan_csv_dir,
+    scan_event_csv,
+    scan_log_files,
+    scan_song_files,
     scan_csv_inferred,
     scan_csv_strings,
     scan_json_glob,
@@ -16,6 +19,9 @@ from starforge.sources.files import (
 __all__ = [
     "read_table",
     "scan_csv_dir",
+    "scan_event_csv",
+    "scan_log_files",
+    "scan_song_files",
     "scan_csv_inferred",
     "scan_csv_strings",
     "scan_json_glob",

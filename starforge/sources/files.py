@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.operators.relational import conform
+from starforge.schemas import RAW_LOG, RAW_SONG
 
 
 def _strings(schema: StructType) -> StructType:
@@ -112,3 +113,39 @@ def scan_csv_strings(spark: SparkSession, path: str, sep: str = ";") -> DataFram
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder."""
     return spark.read.parquet(path)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def path_below_parent(spark: SparkSession, root: str):
+    """The reading file's path relative to the parent of ``root`` (``log_data/2018/11/...``)."""
+    parent = _qualified(spark, root).rsplit("/", 1)[0] + "/"
+    full = F.col("_metadata.file_path")
+    return F.when(full.startswith(parent), F.substring(full, len(parent) + 1, 1_000_000)).otherwise(full)
+
+
+def scan_log_files(spark: SparkSession, log_root: str) -> DataFrame:
+    """Every JSON-lines log file under ``log_root``, with ``log_file`` naming its file.
+
+    ``log_file`` is the path below the root's parent (``log_data/2018/11/...json``),
+    the shape the loads and backfills select months by.
+    """
+    lines = scan_json_tree(spark, log_root, RAW_LOG)
+    return lines.select(path_below_parent(spark, log_root).alias("log_file"), *RAW_LOG.fieldNames())
+
+
+def scan_song_files(spark: SparkSession, song_root: str) -> DataFrame:
+    """Every song record under ``song_root``, with ``file_path`` naming its file."""
+    records = scan_json_tree(spark, song_root, RAW_SONG)
+    return records.select(*RAW_SONG.fieldNames(), path_below_parent(spark, song_root).alias("file_path"))
+
+
+def scan_event_csv(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Every event CSV under ``csv_root`` as text, with ``csv_file`` naming its file."""
+    rows = scan_csv_dir(spark, csv_root)
+    return rows.select(path_below_parent(spark, csv_root).alias("csv_file"), *rows.columns)

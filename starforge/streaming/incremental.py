@@ -27,7 +27,7 @@ from starforge.sinks.versions import (
 )
 from starforge.session import materialize
 from starforge.sinks.writers import write_partitioned
-from starforge.sources.files import month_folder_filter
+from starforge.sources.files import month_folder_filter, path_below_parent
 
 # Raw log lines plus the file each one arrived in (a ``log_file=...`` folder
 # level or a field of the line).
@@ -39,12 +39,26 @@ BATCH_ID_SHIFT = 40
 
 
 def read_log_stream(spark: SparkSession, source_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log folder as a stream of JSON-lines files."""
-    reader = spark.readStream.schema(LOG_WITH_FILE)
+                    max_files_per_trigger: int | None = None,
+                    file_glob: str | None = None) -> DataFrame:
+    """The log folder as a stream of JSON-lines files.
+
+    By default each file sits in a ``log_file=<name>`` folder (or carries the
+    field).  With ``file_glob`` (such as ``"*/*/*.json"`` for
+    ``year/month/file`` folders) raw files are read and ``log_file`` is their
+    path below the parent of ``source_dir``.
+    """
+    if file_glob is None:
+        reader = spark.readStream.schema(LOG_WITH_FILE)
+    else:
+        reader = spark.readStream.schema(RAW_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(source_dir)
+    if file_glob is None:
+        return reader.json(source_dir)
+    lines = reader.json(f"{source_dir.rstrip('/')}/{file_glob}")
+    return lines.select(path_below_parent(spark, source_dir).alias("log_file"),
+                        *RAW_LOG.fieldNames())
 
 
 def _trigger(writer, available_now: bool, interval: str = "1 minute"):
@@ -56,14 +70,14 @@ def _trigger(writer, available_now: bool, interval: str = "1 minute"):
 def load_incremental(spark: SparkSession, source_dir: str, target_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None,
-                     interval: str = "1 minute") -> StreamingQuery:
+                     interval: str = "1 minute", file_glob: str | None = None) -> StreamingQuery:
     """Stage each newly arrived log file once into an append-only Parquet target.
 
     Lines are typed as the staging table types them, with the file name kept.
     Returns the running query; with ``available_now`` it stops once every
     file present at start is loaded, otherwise it polls every ``interval``.
     """
-    stream = read_log_stream(spark, source_dir, max_files_per_trigger)
+    stream = read_log_stream(spark, source_dir, max_files_per_trigger, file_glob)
     staged = music.stage_events_typed(stream, keep_log_file=True)
     writer = (staged.writeStream.format("parquet").option("path", target_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))

@@ -144,3 +144,46 @@ def test_query_views_runs_sql_over_named_frames(spark):
     got = query_views(spark, {"t1": spark.createDataFrame([(1,), (2,)], "a int")},
                       "SELECT sum(a) AS s FROM t1").first()
     assert got.s == 3
+
+
+def test_raw_folders_give_the_table_shapes(spark, scratch):
+    from starforge.plans import music
+    from starforge.streaming import incremental
+    # Made-up raw files for the test: one song file and two log files in month folders.
+    _write_lines(f"{scratch}/song_data/A/B/C/TRABC.json",
+                 [{"num_songs": 1, "artist_id": "AR1", "artist_latitude": None, "artist_longitude": None,
+                   "artist_location": "", "artist_name": "Band", "song_id": "SO1", "title": "Twin",
+                   "duration": 200.0, "year": 0}])
+    line = {"artist": "Band", "auth": "Logged In", "firstName": "Lily", "gender": "F",
+            "itemInSession": 0, "lastName": "Koch", "length": 200.0, "level": "paid",
+            "location": "X", "method": "PUT", "page": "NextSong", "registration": 1.5e12,
+            "sessionId": 818, "song": "Twin", "status": 200, "ts": 1542837407796,
+            "userAgent": "agent", "userId": 15}
+    _write_lines(f"{scratch}/log_data/2018/11/2018-11-21-events.json", [line])
+    _write_lines(f"{scratch}/log_data/2018/1/2018-01-02-events.json", [dict(line, userId="7", ts=1514851200000)])
+    songs = files.scan_song_files(spark, f"{scratch}/song_data")
+    log = files.scan_log_files(spark, f"{scratch}/log_data")
+    assert [r.file_path for r in songs.collect()] == ["song_data/A/B/C/TRABC.json"]
+    assert sorted(r.log_file for r in log.collect()) == [
+        "log_data/2018/1/2018-01-02-events.json", "log_data/2018/11/2018-11-21-events.json"]
+    fact = music.songplays_row(log, songs).orderBy("songplay_id").collect()
+    assert [(r.user_id, r.song_id) for r in fact] == [(7, "SO1"), (15, "SO1")]
+    january = log.where(files.month_folder_filter("log_file", "log_data", 2018, 1)).count()
+    assert january == 1
+    target, ckpt = f"{scratch}/staged", f"{scratch}/ckpt"
+    incremental.load_incremental(spark, f"{scratch}/log_data", target, ckpt,
+                                 file_glob="*/*/*.json").awaitTermination()
+    staged = incremental.read_incremental_target(spark, target).collect()
+    assert sorted((r.log_file, r.userId) for r in staged) == [
+        ("log_data/2018/1/2018-01-02-events.json", 7), ("log_data/2018/11/2018-11-21-events.json", 15)]
+
+
+def test_event_csv_folder_names_each_file(spark, scratch):
+    os.makedirs(f"{scratch}/event_data", exist_ok=True)
+    with open(f"{scratch}/event_data/2018-11-01-events.csv", "w") as fh:
+        # Made-up export rows for the test, one with an empty artist.
+        fh.write('artist,auth,userId\n"Band","Logged In","15"\n"","Logged Out",""\n')
+    rows = files.scan_event_csv(spark, f"{scratch}/event_data").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("event_data/2018-11-01-events.csv", "", "Logged Out", ""),
+        ("event_data/2018-11-01-events.csv", "Band", "Logged In", "15")]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starforge.operators.relational import conform
-from starforge.sinks.versions import BATCH, SNAPSHOT, new_child
+from starforge.sinks.versions import BATCH, SNAPSHOT, latest, new_child
 
 
 def write_parquet(df: DataFrame, table_dir: str) -> str:
@@ -111,3 +111,29 @@ def run_concurrently(*writes: Callable[[], object]) -> list:
         futures = [pool.submit(w) for w in writes]
         wait(futures)
     return [f.result() for f in futures]
+
+
+def register_tables(spark: SparkSession, root: str, names: Sequence[str],
+                    database: str = "star") -> list[str]:
+    """Name the current version of each stored table in the catalog as ``database.name``.
+
+    Each entry is an external table over the current version folder, so SQL
+    reads exactly the committed data.  Re-registering after a new load points
+    the name at the new version.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    registered = []
+    for name in names:
+        path = latest(spark, f"{root.rstrip('/')}/{name}")
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {name} under {root}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
+        registered.append(f"{database}.{name}")
+    return registered
+
+
+def drop_tables(spark: SparkSession, names: Sequence[str], database: str = "star") -> None:
+    """Remove catalog names; the tables are external, so their files stay."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")

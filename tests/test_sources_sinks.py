@@ -187,3 +187,15 @@ def test_event_csv_folder_names_each_file(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [
         ("event_data/2018-11-01-events.csv", "", "Logged Out", ""),
         ("event_data/2018-11-01-events.csv", "Band", "Logged In", "15")]
+
+
+def test_registered_tables_follow_the_current_version(spark, scratch):
+    from starforge.sinks.writers import drop_tables, register_tables
+    write_parquet(spark.createDataFrame([(1,)], "a int"), f"{scratch}/songs")
+    register_tables(spark, scratch, ["songs"], database="star_test")
+    assert spark.sql("SELECT count(*) FROM star_test.songs").first()[0] == 1
+    write_parquet(spark.createDataFrame([(1,), (2,)], "a int"), f"{scratch}/songs")
+    register_tables(spark, scratch, ["songs"], database="star_test")
+    assert spark.sql("SELECT count(*) FROM star_test.songs").first()[0] == 2
+    drop_tables(spark, ["songs"], database="star_test")
+    assert versions.read_latest(spark, f"{scratch}/songs").count() == 2

@@ -107,7 +107,7 @@ def load_lake(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     spark = log.sparkSession
     run_concurrently(
         lambda: write_partitioned(music.dim_songs_distinct(catalog), _t(out, "songs"),
-                                  ["year", "artist_id"], layout="hash"),
+                                  ["year", "artist_id"]),
         lambda: write_parquet(music.dim_artists_distinct(catalog), _t(out, "artists")),
         lambda: write_parquet(music.dim_users_distinct(log), _t(out, "users")),
         lambda: write_partitioned(music.dim_time_lake(log), _t(out, "time"), ["year", "month"]),
@@ -188,7 +188,7 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
     run_concurrently(
         lambda: write_partitioned(fact, _t(out, "fact_arrivals"), ["year", "month"]),
         lambda: write_partitioned(date, _t(out, "dim_arrival_date"),
-                                  ["arr_year", "arr_month", "arr_week"], layout="hash"),
+                                  ["arr_year", "arr_month", "arr_week"]),
         lambda: write_parquet(visa, _t(out, "dim_visa_type")),
         lambda: write_parquet(port, _t(out, "dim_port")),
         lambda: write_parquet(demo_dim, _t(out, "dim_demographics")))

@@ -129,7 +129,7 @@ def play_time_text(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Plays and distinct listeners per UTC hour of the row-variant fact."""
-    return analytics.plays_by_hour(_log(spark, root))
+    return analytics.plays_by_hour(music.row_fact_play_times(_log(spark, root)))
 
 
 def log_file_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -34,17 +34,9 @@ def top_played(counts: DataFrame, dim: DataFrame, key: str, label: str,
                         "rank")
 
 
-def plays_by_hour(log: DataFrame) -> DataFrame:
-    """Plays and distinct listeners per UTC hour of day.
-
-    The row-variant fact has exactly one row per play, with its hour and user
-    taken from the play itself, so counting plays directly gives the fact's
-    counts without building the catalog match.
-    """
-    plays = filter_plays(log).select(
-        F.hour(epoch_ms_to_timestamp("ts")).cast("int").alias("hour"),
-        parse_int(F.col("userId").cast("string")).alias("user_id"))
-    return (plays.groupBy("hour")
+def plays_by_hour(songplays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per hour of day of a songplays fact."""
+    return (songplays.groupBy(F.hour("start_time").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).cast("long").alias("plays"),
                  F.count_distinct("user_id").cast("long").alias("users")))
 

@@ -261,6 +261,16 @@ def songplays_row_first(log: DataFrame, catalog: DataFrame, n: int) -> DataFrame
     return sort_bounded(numbered.select(*FACT_COLUMNS), "start_time", "songplay_id")
 
 
+def row_fact_play_times(log: DataFrame) -> DataFrame:
+    """(start_time, user_id) of every row-variant fact row, without the catalog match.
+
+    The row fact has exactly one row per play and takes its time and user
+    from the play, so reports on those two columns need no join.
+    """
+    return filter_plays(log).select(epoch_ms_to_timestamp("ts").alias("start_time"),
+                                    user_id(log).alias("user_id"))
+
+
 def matched_plays(songplays: DataFrame) -> DataFrame:
     """Songplays that found their song or artist in the catalog."""
     return songplays.where(F.col("song_id").isNotNull() | F.col("artist_id").isNotNull())

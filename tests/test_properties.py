@@ -64,6 +64,8 @@ def test_play_counts_need_no_fact_ids(spark, data_dir):
     brute = Counter((r.song_id, r.artist_id) for r in fact.collect() if r.song_id is not None)
     counted = {(r.song_id, r.artist_id): r.plays for r in music.play_counts_by_song(log, catalog).collect()}
     assert counted == dict(brute)
-    hours = {r.hour: (r.plays, r.users) for r in analytics.plays_by_hour(log).collect()}
+    hours = {r.hour: (r.plays, r.users) for r in analytics.plays_by_hour(fact).collect()}
+    quick = {r.hour: (r.plays, r.users) for r in analytics.plays_by_hour(music.row_fact_play_times(log)).collect()}
+    assert quick == hours
     by_fact = Counter(r.start_time.hour for r in fact.collect())
     assert {h: p for h, (p, _) in hours.items()} == dict(by_fact)

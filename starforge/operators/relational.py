@@ -107,6 +107,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+# Catalog sides stored at most this many bytes are broadcast to the fact.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def stored_side(df: DataFrame, name: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Write the smaller side of a join once; broadcast it if its stored size is within bound.
+
+    The stored Parquet size is a measured bound, not an estimate, so a
+    catalog that fits is shipped to every executor and the fact is joined
+    where it lies, without a shuffle; a larger one stays a shuffle join.
+    """
+    from starforge.operators.keys import scanned_bytes
+    from starforge.session import materialize
+    stored = materialize(df, name)
+    return F.broadcast(stored) if scanned_bytes(stored) <= max_bytes else stored
+
+
 def join_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each song with its artist's name (inner join on ``artist_id``)."""
     return songs.join(artists.select("artist_id", "name"), "artist_id")

@@ -28,7 +28,13 @@ from starforge.functions.time import (
 )
 from starforge.operators.keys import sequence_key, unique_id
 from starforge.operators.merge import insert_ignore, upsert_columns
-from starforge.operators.relational import filter_plays, join_catalog, join_equal, sort_bounded
+from starforge.operators.relational import (
+    filter_plays,
+    join_catalog,
+    join_equal,
+    sort_bounded,
+    stored_side,
+)
 
 # Total order of log lines; only identical repeated lines tie.
 PLAY_ORDER = ("ts", "sessionId", "itemInSession")
@@ -214,14 +220,16 @@ def songplays_row_from_dims(log: DataFrame, songs: DataFrame, artists: DataFrame
     (ts, sessionId, itemInSession) order through a range-partitioned
     sequence, never a one-task window.
     """
-    return songplays_from_lookup(log, catalog_lookup_first(songs, artists), with_id)
+    lookup = stored_side(catalog_lookup_first(songs, artists), "catalog-lookup")
+    return songplays_from_lookup(log, lookup, with_id)
 
 
 def songplays_from_lookup(log: DataFrame, lookup: DataFrame, with_id: bool = True) -> DataFrame:
     """Songplays, row variant, matched through a ``catalog_lookup_first`` table.
 
     Without ``with_id`` the ordering columns are kept instead of the id, so a
-    caller can number the rows its own way.
+    caller can number the rows its own way.  Pass a lookup prepared with
+    ``stored_side`` so it is broadcast when it fits.
     """
     plays = filter_plays(log).select(
         *PLAY_ORDER, user_id(log).alias("user_id"), "level", "song", "length", "artist",
@@ -284,7 +292,8 @@ def play_counts_by_song(log: DataFrame, catalog: DataFrame) -> DataFrame:
     partition, so the catalog join moves distinct keys rather than every play
     and hot songs never pile into one task.
     """
-    lookup = catalog_lookup_first(dim_songs_first(catalog), dim_artists_first(catalog))
+    lookup = stored_side(catalog_lookup_first(dim_songs_first(catalog), dim_artists_first(catalog)),
+                         "catalog-lookup")
     per_key = (filter_plays(log).groupBy("song", "length", "artist")
                .agg(F.count(F.lit(1)).alias("plays")))
     cond = ((per_key["song"] == lookup["__title"]) & (per_key["length"] == lookup["__duration"])
@@ -302,8 +311,8 @@ def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
     named = events.where(F.col("artist").isNotNull() & (F.col("artist") != "None"))
     lines = named.select(*PLAY_ORDER, user_id(events).alias("user_id"), "level", "song",
                          "artist", "location", "userAgent")
-    pairs = join_equal(lines, catalog.select("title", "artist_name", "song_id", "artist_id"),
-                       {"song": "title", "artist": "artist_name"})
+    songs = stored_side(catalog.select("title", "artist_name", "song_id", "artist_id"), "catalog")
+    pairs = join_equal(lines, songs, {"song": "title", "artist": "artist_name"})
     shaped = pairs.select(
         *PLAY_ORDER, epoch_ms_to_second("ts").alias("start_time"), "user_id", "level",
         "song_id", "artist_id", F.col("sessionId").cast("long").alias("session_id"),
@@ -320,7 +329,8 @@ def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     plays = filter_plays(log).select(*PLAY_ORDER, user_id(log).alias("user_id"), "level",
                                      "song", "location", "userAgent")
-    pairs = join_equal(plays, catalog.select("title", "song_id", "artist_id"), {"song": "title"})
+    songs = stored_side(catalog.select("title", "song_id", "artist_id"), "catalog")
+    pairs = join_equal(plays, songs, {"song": "title"})
     start = epoch_ms_to_timestamp("ts")
     shaped = pairs.select(start.alias("start_time"), "user_id", "level", "song_id", "artist_id",
                           F.col("sessionId").cast("long").alias("session_id"), "location",
@@ -339,7 +349,8 @@ def songplays_scheduled_staged(staged_events: DataFrame, staged_songs: DataFrame
     plays = staged_events.where(F.col("page") == "NextSong").select(
         "ts", "sessionid", "userid", "level", "song", "artist", "length", "location",
         "useragent")
-    songs = staged_songs.select("title", "artist_name", "duration", "song_id", "artist_id")
+    songs = stored_side(staged_songs.select("title", "artist_name", "duration", "song_id",
+                                            "artist_id"), "catalog")
     pairs = join_equal(plays, songs, {"song": "title", "artist": "artist_name",
                                       "length": "duration"}, "left")
     start = epoch_ms_to_second("ts")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.operators.keys import sequence_key
+from starforge.operators.relational import stored_side
 from starforge.plans import music
 from starforge.schemas import RAW_LOG, SONGPLAYS
 from starforge.sinks.versions import (
@@ -25,7 +26,6 @@ from starforge.sinks.versions import (
     read_latest,
     write_batch_once,
 )
-from starforge.session import materialize
 from starforge.sinks.writers import write_partitioned
 from starforge.sources.files import month_folder_filter, path_below_parent
 
@@ -94,11 +94,11 @@ def stream_songplays(spark: SparkSession, source_dir: str, catalog: DataFrame,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append row-variant songplays for each newly arrived log file.
 
-    The catalog lookup is computed once and written to the shared
-    checkpoint folder.  Within a micro-batch plays are numbered in time order; the block
+    The catalog lookup is computed once, written to the shared checkpoint
+    folder and broadcast to every batch when its stored size allows.  Within a micro-batch plays are numbered in time order; the block
     of ids is ``batch_id << 40``, so later batches always get larger ids.
     """
-    lookup = materialize(music.catalog_lookup_first(music.dim_songs_first(catalog),
+    lookup = stored_side(music.catalog_lookup_first(music.dim_songs_first(catalog),
                                                     music.dim_artists_first(catalog)),
                          "catalog-lookup")
 

@@ -5,6 +5,7 @@ from starforge.sources.files import (
     scan_csv_dir,
     scan_event_csv,
     scan_log_files,
+    scan_log_period,
     scan_song_files,
     scan_csv_inferred,
     scan_csv_strings,
@@ -21,6 +22,7 @@ __all__ = [
     "scan_csv_dir",
     "scan_event_csv",
     "scan_log_files",
+    "scan_log_period",
     "scan_song_files",
     "scan_csv_inferred",
     "scan_csv_strings",

@@ -149,3 +149,33 @@ def scan_event_csv(spark: SparkSession, csv_root: str) -> DataFrame:
     """Every event CSV under ``csv_root`` as text, with ``csv_file`` naming its file."""
     rows = scan_csv_dir(spark, csv_root)
     return rows.select(path_below_parent(spark, csv_root).alias("csv_file"), *rows.columns)
+
+
+def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            found.append(path)
+    return found
+
+
+def scan_log_period(spark: SparkSession, log_root: str, execution_date: dt.date | dt.datetime,
+                    backfill: bool = False) -> DataFrame:
+    """The log lines a scheduled run stages: all of ``log_root``, or one month's folder.
+
+    In backfill mode only ``log_root/<year>/<month>`` is listed and read
+    (month written with or without a leading zero), so other months' files
+    are never opened.  ``log_file`` keeps each line's path below the root's
+    parent, as ``scan_log_files`` gives it.
+    """
+    folders = _existing(spark, stage_period(log_root, execution_date, backfill))
+    if not folders:
+        return spark.createDataFrame([], StructType([StructField("log_file", StringType()),
+                                                     *RAW_LOG.fields]))
+    reader = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+              .option("mode", "FAILFAST").schema(RAW_LOG))
+    lines = reader.json(folders)
+    return lines.select(path_below_parent(spark, log_root).alias("log_file"), *RAW_LOG.fieldNames())

@@ -199,3 +199,14 @@ def test_registered_tables_follow_the_current_version(spark, scratch):
     assert spark.sql("SELECT count(*) FROM star_test.songs").first()[0] == 2
     drop_tables(spark, ["songs"], database="star_test")
     assert versions.read_latest(spark, f"{scratch}/songs").count() == 2
+
+
+def test_backfill_reads_only_the_month_folder(spark, scratch):
+    line = {"page": "NextSong", "ts": 1, "userId": "7", "sessionId": 1, "itemInSession": 0}
+    _write_lines(f"{scratch}/log_data/2018/1/a.json", [line])
+    _write_lines(f"{scratch}/log_data/2018/01/b.json", [line])
+    _write_lines(f"{scratch}/log_data/2018/11/c.json", [line, line])
+    got = files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2018, 1, 3), backfill=True)
+    assert sorted(r.log_file for r in got.collect()) == ["log_data/2018/01/b.json", "log_data/2018/1/a.json"]
+    assert files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2018, 1, 3)).count() == 4
+    assert files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2019, 5, 1), backfill=True).count() == 0

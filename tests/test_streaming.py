@@ -106,3 +106,21 @@ def test_stop_mid_run_then_restart_repeats_and_skips_nothing(spark, scratch):
     incremental.load_incremental(spark, src, target, ckpt).awaitTermination()
     got = sorted(r.ts for r in incremental.read_incremental_target(spark, target).collect())
     assert got == sorted(day * 1000 + i for day in range(1, 6) for i in range(3))
+
+
+def test_second_backfill_and_second_merge_change_nothing(spark, scratch, data_dir):
+    from starforge.sinks.versions import read_newest_partitions
+    root = str(data_dir / "sf0.001")
+    log = spark.read.parquet(f"{root}/play_log.parquet")
+    target = f"{scratch}/staged"
+    incremental.stage_by_month(log, target)
+    incremental.backfill_period(log, target, 2018, 11)
+    once = sorted(map(tuple, read_newest_partitions(spark, target, 2).collect()), key=str)
+    incremental.backfill_period(log, target, 2018, 11)
+    twice = sorted(map(tuple, read_newest_partitions(spark, target, 2).collect()), key=str)
+    assert once == twice and len(once) == log.count()
+    early, late = log.where("ts < 1541000000000"), log.where("ts >= 1541000000000")
+    merged = music.merge_users(music.dim_users_current(early), late)
+    again = music.merge_users(merged, late)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect())) == sorted(
+        map(tuple, music.dim_users_current(log).collect()))

@@ -41,9 +41,20 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(_col(ts) / MS_PER_DAY).cast("int"))
 
 
-def datetime_text(ts: str | Column) -> Column:
-    """UTC date-time text: 'yyyy-MM-dd HH:mm:ss', then '.mmm000' unless the milliseconds are 0."""
+def datetime_text(ts: str | Column, tz: str = "UTC") -> Column:
+    """Date-time text: 'yyyy-MM-dd HH:mm:ss', then '.mmm000' unless the milliseconds are 0.
+
+    In UTC (the default) the text is computed from the epoch number alone,
+    so no session or machine zone can change it.  Another zone renders the
+    wall-clock time there.
+    """
     col = _col(ts)
+    if tz.upper() != "UTC":
+        local = F.from_utc_timestamp(F.timestamp_millis(col), tz)
+        base = F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+        millis = F.pmod(col, F.lit(1000))
+        return F.when(col.isNull(), F.lit(None)).when(millis == 0, base).otherwise(
+            F.concat(base, F.format_string(".%03d000", millis)))
     ms_of_day = F.pmod(col, F.lit(MS_PER_DAY))
     millis = F.pmod(col, F.lit(1000))
     base = F.format_string(

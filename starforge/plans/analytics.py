@@ -34,6 +34,14 @@ def top_played(counts: DataFrame, dim: DataFrame, key: str, label: str,
                         "rank")
 
 
+def top_played_in_fact(songplays: DataFrame, dim: DataFrame, key: str, label: str,
+                       label_as: str, k: int) -> DataFrame:
+    """The ``k`` most frequent non-NULL ``key`` values of any songplays fact, labelled."""
+    counts = (songplays.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("plays")))
+    return top_played(counts, dim, key, label, label_as, k)
+
+
 def plays_by_hour(songplays: DataFrame) -> DataFrame:
     """Plays and distinct listeners per hour of day of a songplays fact."""
     return (songplays.groupBy(F.hour("start_time").cast("int").alias("hour"))

@@ -98,3 +98,8 @@ def test_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(152.5,), (152.49,), (-33.5,), (float("nan"),), (None,)], "x double")
     got = [r[0] for r in df.select(round_whole("x")).collect()]
     assert [None if v is None else int(v) for v in got] == [153, 152, -34, None, None]
+
+
+def test_text_form_in_another_zone(spark):
+    df = spark.createDataFrame([(1543537327796,)], "ts bigint")
+    assert df.select(datetime_text("ts", "America/New_York")).first()[0] == "2018-11-29 19:22:07.796000"

@@ -116,3 +116,10 @@ def test_merges(spark):
     early = log(spark).where("ts < 1542837411000")
     users = music.merge_users(music.dim_users_current(early), log(spark).where("ts >= 1542837411000"))
     assert [tuple(r) for r in users.collect()] == [(15, "Lily", "Koch", "F", "free")]
+
+
+def test_top_played_from_any_fact(spark):
+    fact = music.songplays_scheduled(log(spark), catalog(spark))
+    dim = music.dim_songs_distinct(catalog(spark)).dropDuplicates(["song_id"])
+    got = analytics.top_played_in_fact(fact, dim, "song_id", "title", "title", 5).collect()
+    assert [(r.rank, r.song_id, r.plays) for r in got] == [(1, "SOA", 3), (2, "SOB", 3), (3, "SOC", 1)]

@@ -116,10 +116,15 @@ def stored_side(df: DataFrame, name: str, max_bytes: int = BROADCAST_MAX_BYTES)
 
     The stored Parquet size is a measured bound, not an estimate, so a
     catalog that fits is shipped to every executor and the fact is joined
-    where it lies, without a shuffle; a larger one stays a shuffle join.
+    where it lies, without a shuffle; a larger one stays a shuffle join.  A
+    side whose Catalyst estimate (which only grows through filters,
+    projections and aggregates) is already under a quarter of the bound is
+    broadcast without the extra write.
     """
-    from starforge.operators.keys import scanned_bytes
+    from starforge.operators.keys import estimated_bytes, scanned_bytes
     from starforge.session import materialize
+    if estimated_bytes(df) <= max_bytes // 4:
+        return F.broadcast(df)
     stored = materialize(df, name)
     return F.broadcast(stored) if scanned_bytes(stored) <= max_bytes else stored
 

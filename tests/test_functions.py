@@ -103,3 +103,31 @@ def test_round_half_away_from_zero(spark):
 def test_text_form_in_another_zone(spark):
     df = spark.createDataFrame([(1543537327796,)], "ts bigint")
     assert df.select(datetime_text("ts", "America/New_York")).first()[0] == "2018-11-29 19:22:07.796000"
+
+
+def test_text_times_agree_with_python_for_any_instant(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    seen = []
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.integers(min_value=-2_000_000_000_000, max_value=4_000_000_000_000),
+                    min_size=200, max_size=400))
+    def check(values):
+        seen.append(values)
+
+    check()
+    values = [v for batch in seen for v in batch] + [0, 999, 1000, -1, 1543537327796, 1543537327000]
+    df = spark.createDataFrame([(v,) for v in values], "ts bigint")
+    rows = df.select("ts", datetime_text("ts").alias("d"), epoch_seconds_text("ts").alias("e"),
+                     utc_date("ts").alias("day")).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    for r in rows:
+        when = epoch + dt.timedelta(milliseconds=r.ts)
+        text = when.strftime("%Y-%m-%d %H:%M:%S")
+        if r.ts % 1000:
+            text += f".{r.ts % 1000:03d}000"
+        assert r.d == text
+        assert r.e == str(r.ts // 1000)
+        assert r.day == when.date()

@@ -23,7 +23,7 @@ from starforge.operators.quality import (
 )
 from starforge.plans import arrivals as arr
 from starforge.plans import music, serving
-from starforge.sinks.versions import read_batches, read_latest
+from starforge.sinks.versions import BATCH, committed, read_batches, read_latest
 from starforge.sinks.writers import (
     load_append,
     load_replace,
@@ -124,6 +124,27 @@ def _staged_as_log(staged: DataFrame) -> DataFrame:
                          F.col("iteminsession").alias("itemInSession"))
 
 
+def extend_time(spark, out: str) -> list[str]:
+    """Bring the appended time table up to date with the appended fact.
+
+    ``time`` has one row per fact row, so it equals the time rows of every
+    fact batch.  Each fact batch gets a time batch under the same stamp; only
+    fact batches without one are read, so a run scans its new fact rows
+    rather than the whole fact, and a batch missed by an interrupted run is
+    caught up by the next.
+    """
+    done = {p.rsplit("/", 1)[-1] for p in committed(spark, _t(out, "time"), BATCH)}
+    written = []
+    for batch in committed(spark, _t(out, "songplays"), BATCH):
+        name = batch.rsplit("/", 1)[-1]
+        if name in done:
+            continue
+        rows = spark.read.schema(schemas.SONGPLAYS_HASHED).parquet(batch)
+        written.append(load_append(_t(out, "time"), music.dim_time_fact(rows), schemas.TIME,
+                                   stamp=name.split("=", 1)[1]))
+    return written
+
+
 SCHEDULED_CHECKS = [("songplays", "user_id"), ("artists", "name"), ("songs", "title"),
                     ("users", "first_name"), ("time", "weekday")]
 
@@ -131,10 +152,12 @@ SCHEDULED_CHECKS = [("songplays", "user_id"), ("artists", "name"), ("songs", "ti
 def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
                    execution_date: dt.date | None = None, backfill: bool = False,
                    log_prefix: str = "log_data", strict: bool = True) -> DataFrame:
-    """One scheduled run: restage, append the fact, replace four dimensions, check.
+    """One scheduled run: restage, append the fact, bring the dimensions up to date, check.
 
-    In backfill mode only log lines whose file lies directly in the execution
-    month's folder are staged.  The five NULL checks run on the written
+    Users, songs and artists are replaced; time, which has one row per fact
+    row, gains the time rows of each new fact batch.  In backfill mode only
+    log lines whose file lies directly in the execution month's folder are
+    staged.  The five NULL checks run on the written
     tables; with ``strict`` the first failure raises and names the check.
     Returns the check rows.
     """
@@ -157,9 +180,10 @@ def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
         lambda: load_replace(_t(out, "users"), music.dim_users_distinct(plays_log)),
         lambda: load_replace(_t(out, "songs"), music.dim_songs_distinct(catalog)),
         lambda: load_replace(_t(out, "artists"), music.dim_artists_distinct(catalog)),
-        lambda: load_replace(_t(out, "time"), music.dim_time_fact(fact)))
+        lambda: extend_time(spark, out))
+    tables = {"songplays": fact, "time": read_batches(spark, _t(out, "time"), schemas.TIME)}
     checks = union_checks(*[
-        null_count_check(read_latest(spark, _t(out, table)) if table != "songplays" else fact,
+        null_count_check(tables[table] if table in tables else read_latest(spark, _t(out, table)),
                          column, f"{table}.{column}")
         for table, column in SCHEDULED_CHECKS])
     rows = enforce(checks, strict)

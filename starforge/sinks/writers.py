@@ -56,10 +56,15 @@ def write_csv_quoted(df: DataFrame, out_dir: str) -> str:
     return path
 
 
-def load_append(table_dir: str, df: DataFrame, schema: StructType | None = None) -> str:
-    """Append a query result as a new batch, matched to ``schema`` by column position."""
+def load_append(table_dir: str, df: DataFrame, schema: StructType | None = None,
+                stamp: str | None = None) -> str:
+    """Append a query result as a new batch, matched to ``schema`` by column position.
+
+    ``stamp`` names the batch (by default a new one), so a derived table can
+    pair its batches with the batches they came from.
+    """
     out = conform(df, schema, by="position") if schema is not None else df
-    path = new_child(table_dir, BATCH)
+    path = new_child(table_dir, BATCH, stamp)
     out.write.parquet(path)
     return path
 

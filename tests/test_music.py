@@ -123,3 +123,19 @@ def test_top_played_from_any_fact(spark):
     dim = music.dim_songs_distinct(catalog(spark)).dropDuplicates(["song_id"])
     got = analytics.top_played_in_fact(fact, dim, "song_id", "title", "title", 5).collect()
     assert [(r.rank, r.song_id, r.plays) for r in got] == [(1, "SOA", 3), (2, "SOB", 3), (3, "SOC", 1)]
+
+
+def test_scheduled_time_follows_every_fact_batch(spark, scratch):
+    from starforge import schemas
+    from starforge.plans import loads
+    from starforge.sinks.versions import read_batches
+    from starforge.sinks.writers import load_append
+    log_df, cat = log(spark), catalog(spark)
+    loads.load_scheduled(log_df, cat, scratch)
+    # A fact batch whose time batch is missing, as after an interrupted run.
+    load_append(f"{scratch}/songplays", music.songplays_scheduled(log_df, cat), schemas.SONGPLAYS_HASHED)
+    loads.load_scheduled(log_df, cat, scratch)
+    fact = read_batches(spark, f"{scratch}/songplays")
+    time = read_batches(spark, f"{scratch}/time")
+    assert fact.count() == 3 * 8 and time.count() == fact.count()
+    assert sorted(map(tuple, time.collect())) == sorted(map(tuple, music.dim_time_fact(fact).collect()))

@@ -190,3 +190,20 @@ def daily_activity(spark: SparkSession, root: str) -> DataFrame:
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per listening session: plays, distinct songs, first and last play."""
     return analytics.session_summary(_log(spark, root))
+
+
+def song_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Song ids whose records disagree on title, artist, year or duration."""
+    return analytics.catalog_conflicts(_catalog(spark, root), "song_id",
+                                       ["title", "artist_id", "year", "duration"])
+
+
+def artist_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Artist ids whose records disagree on name, location or coordinates."""
+    catalog = _catalog(spark, root).select(
+        "artist_id", "artist_name", "artist_location",
+        *[F.when(F.isnan(c), None).otherwise(F.col(c)).alias(c)
+          for c in ("artist_latitude", "artist_longitude")])
+    return analytics.catalog_conflicts(catalog, "artist_id",
+                                       ["artist_name", "artist_location", "artist_latitude",
+                                        "artist_longitude"])

@@ -223,3 +223,16 @@ def arrivals_by_port(fact: DataFrame, labels: DataFrame) -> DataFrame:
     named = decode_codes(counts, "port_code", code_lookup(labels, "port", "port"), "port",
                          broadcast=small)
     return named.select("port_code", "port", "arrivals")
+
+
+def catalog_conflicts(catalog: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Catalog ids whose records disagree: ``records`` rows and ``versions`` distinct tuples.
+
+    Exact copies of a record (the same file listed twice) count as one
+    version, so only ids with genuinely different details are reported.
+    """
+    from starforge.operators.profile import duplicate_keys
+    projected = catalog.where(F.col(key).isNotNull()).select(key, *columns)
+    return (duplicate_keys(projected, [key])
+            .where(F.col("versions") > 1)
+            .select(key, F.col("rows").alias("records"), "versions"))

@@ -44,3 +44,24 @@ def test_distributed_numbering_matches_a_global_row_number(spark, monkeypatch):
     got = keys.sequence_key(df, ["v", "w"], "id", start=1)
     brute = df.withColumn("id", F.row_number().over(Window.orderBy("v", "w")).cast("long"))
     assert sorted(got.collect()) == sorted(brute.collect())
+
+
+def test_catalog_side_is_broadcast_only_under_its_bound(spark, data_dir, monkeypatch):
+    from starforge.operators import relational
+    catalog = spark.read.parquet(str(data_dir / "sf0.001" / "song_files.parquet")).select("title", "song_id")
+    small = relational.stored_side(catalog, "catalog-test")
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    monkeypatch.setattr(relational, "BROADCAST_MAX_BYTES", 0)
+    large = relational.stored_side(catalog, "catalog-test", max_bytes=0)
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+    assert large.count() == catalog.count()
+
+
+def test_row_fact_joins_the_catalog_without_shuffling_plays(spark, data_dir):
+    from starforge.plans import music as music_plans
+    root = data_dir / "sf0.001"
+    fact = music_plans.songplays_row(spark.read.parquet(str(root / "play_log.parquet")),
+                                     spark.read.parquet(str(root / "song_files.parquet")),
+                                     with_id=False)
+    plan = _plan(fact)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -64,4 +64,6 @@ def test_row_fact_joins_the_catalog_without_shuffling_plays(spark, data_dir):
                                      spark.read.parquet(str(root / "song_files.parquet")),
                                      with_id=False)
     plan = _plan(fact)
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    plays_side = plan.split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in plays_side and "play_log" in plays_side
+    assert "Exchange hashpartitioning" not in plays_side

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.llm import mixing, quality_rules
+from starforge.llm import line_dedup, mixing, quality_rules, simhash
 from starforge.sources.tables import read_table
 
 
@@ -17,3 +17,14 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     return quality_rules.apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with lines cut out that an earlier document holds, and where they were."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)

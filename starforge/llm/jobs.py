@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from starforge.llm import line_dedup, mixing, quality_rules, simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starforge.llm import (
+    bpe, language, line_dedup, mixing, quality_model, quality_rules, simhash, token_files, toxicity)
+from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
 
 
@@ -28,3 +33,63 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Documents with lines cut out that an earlier document holds, and where they were."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def _held_out(of: int, is_: int) -> Column:
+    """Documents kept from learning: those whose id's CRC32 has remainder ``is_``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == is_
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, by profiles of three quarters of them."""
+    docs = read_table(spark, root, "documents")
+    profiles = language.learn_profiles(docs.where(~_held_out(4, 2)))
+    found = language.identify_language(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred",
+                        F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is toxic, learned from two thirds of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~_held_out(3, 1))
+    scored = toxicity.score_texts(docs, toxicity.learn_toxicity(docs, labels))
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from two thirds of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~_held_out(3, 1))
+    scored = quality_model.score_quality(docs, quality_model.learn_quality(docs, labels))
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), F.col("quality").alias("score"),
+                         (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encode and decode every text: number of ids, digest of the ids, digest of the decoded bytes."""
+    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, there and back through byte-level BPE."""
+    ranks = bpe.read_ranks(vocabulary or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return token_digests(read_table(spark, root, "documents"), ranks)
+
+
+def stored_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Position, length and checksum of every document as read back from compressed token files."""
+    with open(vocabulary or tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = scratch_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

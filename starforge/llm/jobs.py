@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    bpe, language, line_dedup, mixing, quality_model, quality_rules, simhash, token_files, toxicity)
+    bpe, language, line_dedup, mixing, neighbours, quality_model, quality_rules, simhash, token_files,
+    toxicity)
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
 
@@ -93,3 +94,9 @@ def stored_tokens(spark: SparkSession, root: str, vocabulary: str | None = None)
     token_files.write_token_files(read_table(spark, root, "documents"), tokenizer, path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))

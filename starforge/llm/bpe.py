@@ -16,16 +16,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.arrow import expand, slices, text_buffers
-from starforge.session import materialize
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
-PIECES = re.compile(r"\s*\S+|\s+")
+# A run of letters and digits before ASCII punctuation, or else all up to the next white space.
+PIECES = re.compile(r"\s*+[^\W_]++(?=[!-/:-@\[-^`{-~])|\s*\S+|\s+")
 # Python counts these as white space, the split pattern doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -41,7 +42,7 @@ def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def pieces(text: str) -> list[str]:
-    """Cut a text before white space that follows other characters.
+    """Cut a text before white space that follows other characters, and between a word and punctuation.
 
     The split pattern never matches across such a place, and what it matches after one
     doesn't depend on what came before, so pieces can be encoded apart.
@@ -69,49 +70,58 @@ class _Places(dict):
         return place
 
 
-BLOCK_SCHEMA = "block long, part int, rows binary, places binary"
+BLOCK_SCHEMA = "block long, part int, rows binary, order binary"
 
 
-def _block_rows(block: int, ids: pa.Array, texts: list[str | None], parts: int) -> Iterator[tuple]:
-    """One row with a block's documents, and one for each part that its distinct pieces hash to."""
+def _block_rows(block: int, ids: pa.Array, texts: list[str | None], parts: int, documents: bool) -> Iterator[tuple]:
+    """The row with a block's documents, or one for each part that its distinct pieces hash to."""
     places, lengths, order = _Places(), [], []
     for text in texts:
         found = pieces(text or "")
         lengths.append(len(found))
         order.append(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))
     order = np.concatenate(order)
-    # Frequent pieces get small numbers, whose high bytes are nearly all zero and compress away.
-    by_count = np.argsort(-np.bincount(order, minlength=len(places)), kind="stable")
-    number = np.empty(len(places), np.int32)
-    number[by_count] = np.arange(len(places))
-    order = number[order]
-    yield (block, -1, _pack(doc=ids, pieces=pa.array(lengths, pa.int32())),
-           _pack(low=order.astype(np.uint8), high=(order >> 8).astype(np.uint32)))
     words = np.array(list(places), object)
-    part = pd.util.hash_array(words, categorize=False) % parts if len(words) else np.zeros(0, int)
-    by_part = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
+    part = (pd.util.hash_array(words, categorize=False) % parts).astype(np.int64) if len(words) else order[:0]
+    # The i-th most frequent piece of part p gets the number i * parts + p: small for frequent pieces,
+    # so that high bytes are mostly zero and compress away, and known without storing it.
+    by_count = np.lexsort((-np.bincount(order, minlength=len(words)), part))
+    cuts = np.searchsorted(part[by_count], np.arange(parts + 1))
+    number = np.empty(len(words), np.int64)
+    number[by_count] = (np.arange(len(words)) - cuts[part[by_count]]) * parts + part[by_count]
+    # The same documents in the same order give the same key, so the two kinds of rows can't mix
+    # with those of another reading.
+    block = xxhash.xxh64_intdigest(repr((block, ids.to_pylist(), lengths)).encode()) >> 1
+    if documents:
+        planes = number[order].astype("<u4").view(np.uint8).reshape(-1, 4)
+        yield (block, -1, _pack(doc=ids, pieces=pa.array(lengths, pa.int32())),
+               _pack(**{f"byte{i}": np.ascontiguousarray(planes[:, i]) for i in range(4)}))
+        return
     for p in range(parts):
-        own = by_part[cuts[p]:cuts[p + 1]]
-        if len(own):
-            yield block, p, _pack(piece=words[own]), _pack(place=number[own])
+        if cuts[p] < cuts[p + 1]:
+            yield block, p, _pack(piece=words[by_count[cuts[p]:cuts[p + 1]]]), None
 
 
-def _laid_out(table: pa.Table) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def _laid_out(table: pa.Table, parts: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Documents of one block with their ids, from its rows of documents and of encoded pieces."""
     is_docs = np.asarray(table["part"]) < 0
+    if not is_docs.any():
+        raise ValueError("the documents changed between two readings; store them before encoding")
     at = int(np.flatnonzero(is_docs)[0])
-    rows, order = _unpack(table["rows"][at]), _unpack(table["places"][at])
-    order = np.asarray(order["low"]).astype(np.int64) | np.asarray(order["high"]).astype(np.int64) << 8
+    rows, order = _unpack(table["rows"][at]), _unpack(table["order"][at])
+    order = np.stack([np.asarray(c) for c in order.columns], axis=1).view("<u4")[:, 0].astype(np.int64)
     size = int(order.max()) + 1 if len(order) else 0
     starts, lengths, ids, filled = np.zeros(size, np.int64), np.zeros(size, np.int64), [], 0
     for i in np.flatnonzero(~is_docs):
-        coded, place = _unpack(table["rows"][int(i)])["ids"], np.asarray(_unpack(table["places"][int(i)])["place"])
+        coded, part = _unpack(table["rows"][int(i)])["ids"], table["part"][int(i)].as_py()
         offsets = np.asarray(coded.offsets).astype(np.int64)
-        starts[place], lengths[place] = offsets[:-1] + filled, np.diff(offsets)
+        starts[part::parts][:len(coded)] = offsets[:-1] + filled
+        lengths[part::parts][:len(coded)] = np.diff(offsets)
         ids.append(np.asarray(coded.values))
         filled += int(offsets[-1])
     ids = np.concatenate(ids).astype("<u4") if ids else np.zeros(0, "<u4")
+    if size and not lengths[order].all():
+        raise ValueError("the documents changed between two readings; store them before encoding")
     ends = np.cumsum(np.asarray(rows["pieces"]))
     for first in range(0, len(ends), 256):
         last = min(first + 256, len(ends))
@@ -129,6 +139,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     empty table gives an empty result.  ``ranks`` is a vocabulary of fixed size and is sent to
     every executor.  A piece found in every document is one entry per block of
     documents, so no task gathers the occurrences of a frequent word.
+
+    ``docs`` is read twice, once for its pieces and once for their order, which costs less storage
+    than keeping both; it has to be a stored table or another source that gives the same rows in the
+    same order each time.  If it doesn't, the job fails.
     """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(ranks)
@@ -138,20 +152,25 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                          ["block", "part", "rows", "places"])
+                                          ["block", "part", "rows", "order"])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, last in slices(text_buffers(batch["text"])[1], BLOCK_BYTES):
-                own = batch.slice(first, last - first)
-                yield batch_of(list(_block_rows(block, own["doc_id"], own["text"].to_pylist(), parts)))
-                block += 1
+    def split(documents: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = TaskContext.get().partitionId() << 32
+            for batch in batches:
+                for first, last in slices(text_buffers(batch["text"])[1], BLOCK_BYTES):
+                    own = batch.slice(first, last - first)
+                    rows = list(_block_rows(block, own["doc_id"], own["text"].to_pylist(), parts, documents))
+                    if rows:
+                        yield batch_of(rows)
+                    block += 1
+
+        return docs.select("doc_id", "text").mapInArrow(run, BLOCK_SCHEMA)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = build_encoding(sent.value), {}
         for batch in batches:
-            for block, part, rows, places in zip(*batch.columns):
+            for block, part, rows, _ in zip(*batch.columns):
                 coded = []
                 for piece in _unpack(rows)["piece"].to_pylist():
                     ids = known.get(piece)
@@ -161,16 +180,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 lists = pa.ListArray.from_arrays(
                     np.concatenate(([0], np.cumsum([len(c) for c in coded]))).astype(np.int32),
                     np.concatenate(coded))
-                yield batch_of([(block.as_py(), part.as_py(), _pack(ids=lists), places.as_py())])
+                yield batch_of([(block.as_py(), part.as_py(), _pack(ids=lists), None)])
 
     def lay_out(table: pa.Table) -> pa.Table:
-        found = list(_laid_out(table))
+        found = list(_laid_out(table, parts))
         return pa.table({"doc_id": pa.concat_arrays([d for d, _ in found]),
                          "ids": pa.array([i for _, ids in found for i in ids], pa.binary())})
 
-    blocks = materialize(docs.select("doc_id", "text").mapInArrow(split, BLOCK_SCHEMA), "bpe-blocks")
-    coded = blocks.where("part >= 0").repartition(parts, "part").mapInArrow(encode, BLOCK_SCHEMA)
-    return (blocks.where("part < 0").union(coded).groupBy("block")
+    coded = split(documents=False).repartition(parts, "part").mapInArrow(encode, BLOCK_SCHEMA)
+    return (split(documents=True).union(coded).groupBy("block")
             .applyInArrow(lay_out, f"doc_id {id_type}, ids binary"))
 
 

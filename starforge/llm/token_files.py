@@ -9,7 +9,7 @@ decoded by itself.  The code table is the list of code lengths by id; canonical
 from __future__ import annotations
 
 import heapq
-import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,26 +125,42 @@ def read_bits(bits: list[bytes], offsets: list[np.ndarray], counts: np.ndarray,
     return np.split(out, ends[:-1]) if len(ends) else []
 
 
+class _KnownPieces(dict):
+    """Ids of pieces of text as bytes; a piece is encoded when it is first asked for.
+
+    The tokenizer's own two steps, splitting and merging, are called directly, which costs a
+    third of a full call for one short piece.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.space = self.split(" a")[0][0][:-1]
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            words = [self.space + word if len(word) < len(piece) else word]
+        else:
+            words = [w for w, _ in self.split(piece)]
+        self[piece] = ids = array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
+        return ids
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """doc_id and ids (little-endian, 32 bits each) of every text, with ``end_id`` behind the last."""
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(sent.value)
-        tokenizer.encode_special_tokens = True
-        end, known = np.array([end_id], "<u4").tobytes(), {}
+        end, known = array("I", [end_id]).tobytes(), _KnownPieces(tokenizer)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 own = batch.slice(first, 256)
-                cut = [pieces(t or "") for t in own["text"].to_pylist()]
-                if len(known) > KNOWN_PIECES:
-                    known = {}
-                new = list({p for text in cut for p in text if p not in known})
-                for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[piece] = np.array(coded.ids, "<u4").tobytes()
-                ids = [b"".join(map(known.__getitem__, text)) + end for text in cut]
+                ids = [b"".join(map(known.__getitem__, pieces(t.as_py() or ""))) + end for t in own["text"]]
                 yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                if len(known) > KNOWN_PIECES:
+                    known.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")

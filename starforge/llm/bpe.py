@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starforge.llm.arrow import expand, slices, text_buffers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # A run of letters and digits before ASCII punctuation, or else all up to the next white space.
 PIECES = re.compile(r"\s*+[^\W_]++(?=[!-/:-@\[-^`{-~])|\s*\S+|\s+")
 # Python counts these as white space, the split pattern doesn't.
@@ -199,10 +199,12 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in sent.value.items()}
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i.as_buffer(), "<u4").tolist()))
-                     if i.is_valid else None for i in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for first in range(0, len(batch), 512):
+                own = batch.slice(first, 512)
+                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i.as_buffer(), "<u4").tolist()))
+                         if i.is_valid else None for i in own["ids"]]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.binary())],
+                                                 [*own.schema.names, "decoded"])
 
     rest = encoded.drop("decoded")
     return rest.mapInArrow(run, rest.withColumn("decoded", F.lit(b"")).schema)

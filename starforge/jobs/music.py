@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starforge.operators.quality import check_unique, orphan_counts
 from starforge.plans import analytics, music
-from starforge.session import use_utc
+from starforge.session import scratch_dir, use_utc
+from starforge.sinks.versions import read_latest
+from starforge.sinks.writers import load_replace
 from starforge.sources.tables import read_table
 
 
@@ -22,24 +24,31 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "song_files")
 
 
-def stage_events_typed(spark: SparkSession, root: str) -> DataFrame:
+def _replaced(spark: SparkSession, table: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Replace the staging table ``<out>/<name>`` and read it back."""
+    folder = f"{out or scratch_dir(spark, 'staging')}/{name}"
+    load_replace(folder, table)
+    return read_latest(spark, folder)
+
+
+def stage_events_typed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The activity log with typed columns under its own names, one row per line."""
-    return music.stage_events_typed(_log(spark, root))
+    return _replaced(spark, music.stage_events_typed(_log(spark, root)), "staging_events", out)
 
 
-def stage_events_scheduled(spark: SparkSession, root: str) -> DataFrame:
+def stage_events_scheduled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The activity log staged with lower-case names and whole-second lengths."""
-    return music.stage_events_scheduled(_log(spark, root))
+    return _replaced(spark, music.stage_events_scheduled(_log(spark, root)), "staging_events", out)
 
 
-def stage_songs_typed(spark: SparkSession, root: str) -> DataFrame:
+def stage_songs_typed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The song catalog with typed columns, one row per record."""
-    return music.stage_songs_typed(_catalog(spark, root))
+    return _replaced(spark, music.stage_songs_typed(_catalog(spark, root)), "staging_songs", out)
 
 
-def stage_songs_scheduled(spark: SparkSession, root: str) -> DataFrame:
+def stage_songs_scheduled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The song catalog with whole-number duration and coordinates."""
-    return music.stage_songs_scheduled(_catalog(spark, root))
+    return _replaced(spark, music.stage_songs_scheduled(_catalog(spark, root)), "staging_songs", out)
 
 
 def dim_songs_first(spark: SparkSession, root: str) -> DataFrame:

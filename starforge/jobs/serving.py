@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import loads, serving
 from starforge.session import scratch_dir
+from starforge.sinks.writers import write_csv_quoted
 from starforge.sources.tables import read_table
 
 # Lookup parameters the serving tables were designed around.
@@ -18,9 +19,11 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_csv")
 
 
-def event_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Event rows naming an artist, cut to the eleven serving columns."""
-    return serving.event_extract(_events(spark, root))
+def event_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Event rows naming an artist, cut to the eleven serving columns, also written as quoted CSV."""
+    extract = serving.event_extract(_events(spark, root))
+    write_csv_quoted(extract, f"{out or scratch_dir(spark, 'serving')}/event_extract")
+    return extract
 
 
 def session_item_table(spark: SparkSession, root: str) -> DataFrame:

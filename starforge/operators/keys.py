@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 from starforge.session import scratch_dir
 
-# Inputs whose estimated size is at most this many bytes are numbered by one
-# ordered window instead of range partitions (a few megabytes fit one task).
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
-# Range partitions for numbering: about this many bytes of scanned input
-# each, at least the session's shuffle partitions, at most MAX_RANGES.
-BYTES_PER_RANGE = 128 * 1024 * 1024
-MAX_RANGES = 200_000
-
 _PART = "__sk_part"
 _MONO = "__sk_mono"
 _OFFSET = "__sk_offset"
@@ -33,23 +24,20 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
     row's position inside its partition comes from
     ``monotonically_increasing_id`` and the partition's starting offset from a
     running sum over per-partition counts.  That count table has one row per
-    partition, so broadcasting it is bounded; the rows are shuffled once.  The
-    number of ranges grows with the scanned input (``range_count``).
+    partition, so broadcasting it is bounded; the rows are shuffled once.  Every
+    input is numbered this way, whatever its size: ``spark.sql.shuffle.partitions``
+    (or ``num_partitions``) sets how many ranges there are at most, and adaptive
+    execution merges neighbouring ranges that turn out small.
 
     The numbered rows are written as Parquet to the shared checkpoint folder
     before they are counted: the counts and the ids then come from the same
     stored rows, whatever plan produced the input, and a lost executor
     re-reads them instead of re-deriving different partition boundaries.
-    Rows that tie on the whole order may swap numbers.  An input estimated
-    at a few megabytes at most is numbered by one ordered window instead.
+    Rows that tie on the whole order may swap numbers.
     """
     spark = df.sparkSession
-    if estimated_bytes(df) <= SMALL_INPUT_BYTES:
-        ordered = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(ordered) - 1 + F.lit(start)).cast("long"))
-    n = num_partitions or range_count(df)
     stored = scratch_dir(spark, "sequence")
-    (df.repartitionByRange(n, *order)
+    (df.repartitionByRange(*([num_partitions] if num_partitions else []), *order)
      .sortWithinPartitions(*order)
      .withColumn(_PART, F.spark_partition_id())
      .withColumn(_MONO, F.monotonically_increasing_id())
@@ -64,38 +52,6 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
             .drop(_PART, _MONO, _OFFSET))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan.
-
-    Without column statistics the estimate only grows through the plan (a
-    filter or aggregate keeps its input's size, a join multiplies), so a
-    small estimate means small data.
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def scanned_bytes(df: DataFrame) -> int:
-    """Bytes the plan's leaf relations hold (file sizes for tables read from files).
-
-    Unlike the whole-plan estimate, which multiplies through joins, this
-    tracks how much data the job actually starts from.
-    """
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = 0
-    for i in range(leaves.size()):
-        size = leaves.apply(i).stats().sizeInBytes()
-        total += int(size if isinstance(size, int) else size.toString())
-    return total
-
-
-def range_count(df: DataFrame) -> int:
-    """How many range partitions to number ``df`` in: grows with the scanned input."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-scanned_bytes(df) // BYTES_PER_RANGE)
-    return int(max(floor, min(wanted, MAX_RANGES)))
-
-
 def unique_id(df: DataFrame, name: str = "id") -> DataFrame:
     """A unique, not consecutive 64-bit id per row.
 

@@ -107,26 +107,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-# Catalog sides stored at most this many bytes are broadcast to the fact.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Catalog sides of at most this many bytes, uncompressed, are broadcast to the fact.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Uncompressed bytes of a row: 16 for each column, and the length of every text."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in df.dtypes if t == "string"]
+    return sum(texts, F.lit(16 * len(df.columns))).cast("long")
 
 
 def stored_side(df: DataFrame, name: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Write the smaller side of a join once; broadcast it if its stored size is within bound.
-
-    The stored Parquet size is a measured bound, not an estimate, so a
-    catalog that fits is shipped to every executor and the fact is joined
-    where it lies, without a shuffle; a larger one stays a shuffle join.  A
-    side whose Catalyst estimate (which only grows through filters,
-    projections and aggregates) is already under a quarter of the bound is
-    broadcast without the extra write.
+    """Write the smaller side of a join once; broadcast it if its measured size is within bound.
+
+    The size is summed over the stored rows, uncompressed, so a table that merely
+    compresses well is never taken for a small one.  A side that fits is shipped to
+    every executor and the fact is joined where it lies, without a shuffle; a larger
+    one stays a shuffle join.
     """
-    from starforge.operators.keys import estimated_bytes, scanned_bytes
     from starforge.session import materialize
-    if estimated_bytes(df) <= max_bytes // 4:
-        return F.broadcast(df)
     stored = materialize(df, name)
-    return F.broadcast(stored) if scanned_bytes(stored) <= max_bytes else stored
+    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def join_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def plays_by_hour(songplays: DataFrame) -> DataFrame:
 
 def log_file_counts(log: DataFrame) -> DataFrame:
     """Per log file: lines, plays, lines earlier than the file's date, and ts range."""
-    file_date = F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
+    file_date = F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1).try_cast("date")
     late = utc_date("ts") < file_date
     return (log.groupBy("log_file")
             .agg(F.count(F.lit(1)).cast("long").alias("lines"),

@@ -19,9 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Tasks commit their own files; a load becomes visible only through the
-    # _SUCCESS marker of its version folder, so a failed job is never read.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
@@ -50,7 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names storage every executor can reach.  Only when
-    it is unset (a local run or a test) is a fresh local folder created.
+    it is unset in local mode is a fresh local folder created; on a cluster that
+    is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="starforge-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

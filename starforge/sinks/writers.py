@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starforge.operators.keys import estimated_bytes
 from starforge.operators.relational import conform
 from starforge.sinks.versions import BATCH, SNAPSHOT, latest, new_child
 
@@ -20,24 +19,15 @@ def write_parquet(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-# Above this estimated size a partitioned write lets adaptive execution
-# balance the writers; below it each partition value gets one writer.
-REBALANCE_ABOVE_BYTES = 256 * 1024 * 1024
-
-
 def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
-                      layout: str = "auto") -> str:
+                      layout: str = "rebalance") -> str:
     """Replace a table partitioned into ``key=value`` folders.
 
-    ``layout="rebalance"`` lets adaptive execution split a partition value
-    holding a large share of the rows across several writers and merge small
-    ones.  ``layout="hash"`` sends each partition value to exactly one of the
-    shuffle partitions, so many small folders are written in parallel with
-    one file each.  ``"auto"`` picks hash for inputs Catalyst estimates at
-    most ``REBALANCE_ABOVE_BYTES`` and rebalance beyond.
+    By default adaptive execution splits a partition value holding a large share
+    of the rows across several writers and merges small ones.  ``layout="hash"``
+    is for keys of very many small values: each value goes to exactly one of the
+    shuffle partitions, so the folders are written in parallel with one file each.
     """
-    if layout == "auto":
-        layout = "hash" if estimated_bytes(df) <= REBALANCE_ABOVE_BYTES else "rebalance"
     path = new_child(table_dir, SNAPSHOT)
     if layout == "hash":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

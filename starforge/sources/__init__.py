@@ -1,4 +1,4 @@
-"""Readers for Parquet tables, JSON and CSV files, and SAS7BDAT exports."""
+"""Readers for Parquet tables, JSON and CSV files."""
 
 from starforge.sources.tables import read_table
 from starforge.sources.files import (

@@ -27,7 +27,7 @@ from starforge.sinks.versions import (
     write_batch_once,
 )
 from starforge.sinks.writers import write_partitioned
-from starforge.sources.files import month_folder_filter, path_below_parent
+from starforge.sources.files import path_below_parent
 
 # Raw log lines plus the file each one arrived in (a ``log_file=...`` folder
 # level or a field of the line).
@@ -153,10 +153,13 @@ def read_stream_users(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def month_of_folder(log_file: str = "log_file", prefix: str = "log_data"):
-    """(year, month) numbers of the ``prefix/<year>/<month>/`` folder a log file sits in."""
+    """(year, month) numbers of the ``prefix/<year>/<month>/`` folder a log file sits in.
+
+    Files in subfolders of a month belong to it; other paths have NULL for both.
+    """
     pattern = rf"^{prefix}/(\d+)/(\d+)/"
-    return (F.regexp_extract(log_file, pattern, 1).cast("int").alias("year"),
-            F.regexp_extract(log_file, pattern, 2).cast("int").alias("month"))
+    return (F.regexp_extract(log_file, pattern, 1).try_cast("int").alias("year"),
+            F.regexp_extract(log_file, pattern, 2).try_cast("int").alias("month"))
 
 
 def stage_by_month(log: DataFrame, target_dir: str, prefix: str = "log_data") -> str:
@@ -170,12 +173,16 @@ def backfill_period(log: DataFrame, target_dir: str, year: int, month: int,
                     prefix: str = "log_data") -> str:
     """Rebuild one month of a month-partitioned staging target from its source folder.
 
-    Only lines whose file lies directly in ``prefix/<year>/<month>/`` (month
-    written with or without a leading zero) are taken, and they become a new
-    load holding that month alone, which supersedes only that month.
+    Lines are taken by the rule that staged them (``month_of_folder``), and become a
+    new load holding that month alone, which supersedes only that month.  A month
+    whose folder has no lines left becomes empty.
     """
-    rows = log.where(month_folder_filter("log_file", prefix, year, month))
-    staged = music.stage_events_typed(rows, keep_log_file=True)
-    return write_partitioned(
+    of_year, of_month = month_of_folder(prefix=prefix)
+    staged = music.stage_events_typed(log.where((of_year == year) & (of_month == month)), keep_log_file=True)
+    path = write_partitioned(
         staged.select(*staged.columns, F.lit(year).alias("year"), F.lit(month).alias("month")),
         target_dir, ["year", "month"])
+    # A partitioned write of no rows makes no folder, and the old month would stay current.
+    if staged.isEmpty():
+        staged.write.parquet(f"{path}/year={year}/month={month}")
+    return path

@@ -38,14 +38,20 @@ def test_top_played_counts_before_the_catalog_join(spark, data_dir):
     assert "partial_count(1)" in plan and "partial_sum" in plan
 
 
-def test_distributed_numbering_matches_a_global_row_number(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SMALL_INPUT_BYTES", -1)
+def test_numbering_matches_a_global_row_number(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 3).alias("w"))
     got = keys.sequence_key(df, ["v", "w"], "id", start=1)
     brute = df.withColumn("id", F.row_number().over(Window.orderBy("v", "w")).cast("long"))
     assert sorted(got.collect()) == sorted(brute.collect())
 
 
+def test_a_compressible_side_is_not_taken_for_a_small_one(spark):
+    from starforge.operators import relational
+    same = spark.range(400_000).select(F.lit("x" * 300).alias("title"))
+    large = relational.stored_side(same, "compressible-test")
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+
+
 def test_catalog_side_is_broadcast_only_under_its_bound(spark, data_dir, monkeypatch):
     from starforge.operators import relational
     catalog = spark.read.parquet(str(data_dir / "sf0.001" / "song_files.parquet")).select("title", "song_id")

@@ -124,3 +124,29 @@ def test_second_backfill_and_second_merge_change_nothing(spark, scratch, data_di
     again = music.merge_users(merged, late)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect())) == sorted(
         map(tuple, music.dim_users_current(log).collect()))
+
+
+def test_backfill_covers_subfolders_and_emptied_months(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+    from starforge.sinks.versions import read_newest_partitions
+    log = spark.read.parquet(str(data_dir / "sf0.001" / "play_log.parquet")).limit(12)
+    # Paths made up for the test: a file in a subfolder, and one outside any month.
+    part = F.col("row") % 3
+    rows = log.withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "log_file", F.when(part == 0, "log_data/2018/11/extra/a.json").when(part == 1, "log_data/2018/11/b.json")
+        .otherwise("elsewhere/c.json")).drop("row").cache()
+    incremental.stage_by_month(rows, f"{scratch}/log")
+    november = read_newest_partitions(spark, f"{scratch}/log", 2).where("year = 2018 and month = 11")
+    assert november.count() == 8
+    incremental.backfill_period(rows, f"{scratch}/log", 2018, 11)
+    assert read_newest_partitions(spark, f"{scratch}/log", 2).where("year = 2018 and month = 11").count() == 8
+    incremental.backfill_period(rows.where("log_file like 'elsewhere%'"), f"{scratch}/log", 2018, 11)
+    left = read_newest_partitions(spark, f"{scratch}/log", 2)
+    assert left.count() == 4 and left.where("year = 2018").count() == 0
+
+
+def test_file_counts_of_a_name_without_a_date(spark, data_dir):
+    from pyspark.sql import functions as F
+    from starforge.plans import analytics
+    log = spark.read.parquet(str(data_dir / "sf0.001" / "play_log.parquet")).withColumn("log_file", F.lit("x.json"))
+    assert [r["late_lines"] for r in analytics.log_file_counts(log).collect()] == [0]

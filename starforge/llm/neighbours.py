@@ -26,7 +26,7 @@ def usable(vector: str = "embedding") -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def neighbour_graph(vectors: np.ndarray, k: int = 16, rows: int = 1024) -> np.ndarray:
+def neighbour_graph(vectors: np.ndarray, k: int = 16, rows: int = 256) -> np.ndarray:
     """The ``k`` rows with the largest inner product with each row."""
     k = min(k, len(vectors) - 1)
     near = []

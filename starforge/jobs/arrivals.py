@@ -214,3 +214,13 @@ def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per port of entry with the port's label."""
     return analytics.arrivals_by_port(_fact_codes(spark, root),
                                       read_table(spark, root, "code_labels"))
+
+
+def arrivals_by_visa_month(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per visa category and calendar month, to follow seasonal travel purposes."""
+    return analytics.arrivals_by_visa_month(_records(spark, root), read_table(spark, root, "code_labels"))
+
+
+def stays_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
+    """Length of stay and overstays per visa type."""
+    return analytics.stays_by_visa_type(_records(spark, root))

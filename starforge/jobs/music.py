@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.quality import check_unique, orphan_counts
-from starforge.plans import analytics, music
+from starforge.plans import analytics, listening, music
 from starforge.session import scratch_dir, use_utc
 from starforge.sinks.versions import read_latest
 from starforge.sinks.writers import load_replace
@@ -216,3 +216,25 @@ def artist_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.catalog_conflicts(catalog, "artist_id",
                                        ["artist_name", "artist_location", "artist_latitude",
                                         "artist_longitude"])
+
+
+def level_upgrades(spark: SparkSession, root: str) -> DataFrame:
+    """Each moment a user changed between the free and the paid level."""
+    return listening.level_changes(_log(spark, root))
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each starting week played again in each later week."""
+    return listening.listener_retention(_log(spark, root))
+
+
+def next_song(spark: SparkSession, root: str) -> DataFrame:
+    """For every song, the one that listeners most often play right after it."""
+    return listening.next_songs(_log(spark, root))
+
+
+def unmatched_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Played songs without a catalog entry, with the likely reason."""
+    catalog = _catalog(spark, root)
+    return listening.unmatched_songs(_log(spark, root), music.dim_songs_first(catalog),
+                                     music.dim_artists_first(catalog))

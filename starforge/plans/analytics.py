@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.columns import parse_int
+from starforge.functions.columns import nan_to_null, parse_int
 from starforge.functions.time import (
     datetime_text,
     epoch_ms_to_timestamp,
     epoch_seconds_text,
+    sas_date,
     utc_date,
 )
 from starforge.operators.relational import BROADCAST_MAX_ROWS, filter_plays, sort_bounded
@@ -236,3 +237,37 @@ def catalog_conflicts(catalog: DataFrame, key: str, columns: list[str]) -> DataF
     return (duplicate_keys(projected, [key])
             .where(F.col("versions") > 1)
             .select(key, F.col("rows").alias("records"), "versions"))
+
+
+def _with_id(records: DataFrame) -> DataFrame:
+    return records.where(F.col("cicid").isNotNull() & ~F.isnan("cicid"))
+
+
+def arrivals_by_visa_month(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct arrivals per visa category and calendar month of arrival, with the category's label."""
+    date = sas_date("arrdate")
+    counts = (_with_id(records)
+              .groupBy(nan_to_null("i94visa").alias("visa_code"), F.year(date).alias("arr_year"),
+                       F.month(date).alias("arr_month"))
+              .agg(F.count_distinct("cicid").alias("arrivals")))
+    named = decode_codes(counts.withColumn("code", code_text("visa_code")), "code",
+                         code_lookup(labels, "visa", "visa_category"), "visa_category", broadcast=False)
+    return named.select("visa_code", "visa_category", "arr_year", "arr_month", "arrivals")
+
+
+def stays_by_visa_type(records: DataFrame) -> DataFrame:
+    """Arrivals, departures, mean stay in days and overstays per visa type.
+
+    An overstay left after the date in ``dtaddto`` (MMddyyyy); other text there sets no limit.
+    """
+    arrivals = _with_id(records).select(
+        "cicid", "visatype", nan_to_null("arrdate").alias("arrdate"),
+        nan_to_null("depdate").alias("depdate"), "dtaddto").distinct()
+    digits = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.col("dtaddto"))
+    until = F.concat_ws("-", F.substring(digits, 5, 4), F.substring(digits, 1, 2),
+                        F.substring(digits, 3, 2)).try_cast("date")
+    stay = F.datediff(sas_date("depdate"), sas_date("arrdate"))
+    return (arrivals.groupBy(F.col("visatype").alias("visa_type"))
+            .agg(F.count(F.lit(1)).alias("arrivals"), F.count(stay).alias("departed"),
+                 F.avg(stay).alias("mean_stay_days"),
+                 F.count_if(sas_date("depdate") > until).alias("overstays")))

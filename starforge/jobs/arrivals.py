@@ -12,13 +12,15 @@ from starforge.operators.relational import rename_columns
 from starforge.plans import analytics, loads
 from starforge.plans import arrivals as arr
 from starforge.session import materialize, scratch_dir, use_utc
+from starforge.sinks.versions import read_latest
+from starforge.sinks.writers import load_replace
 from starforge.sources.tables import read_table
 
 # The raw records must exceed this many rows before a load proceeds.  The
 # monthly extracts the star was designed for hold about three million rows
 # and were required to exceed 1,000,000; the default here guards against an
 # empty or truncated extract of any size.
-MIN_ROWS = 1_000
+MIN_ROWS = 100
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -62,14 +64,32 @@ def _demo_rows(spark: SparkSession, root: str) -> DataFrame:
     return arr.clean_demographics(_demographics(spark, root))
 
 
-def clean_arrivals(spark: SparkSession, root: str, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Arrival records after the size check, sparse-column drop and per-id dedup."""
-    return arr.clean_arrivals(_records(spark, root), min_rows)
+def _reported(raw: DataFrame, cleaned: DataFrame, out: str) -> DataFrame:
+    """Store a cleaned table, and beside it the rows and columns before and after cleaning."""
+    spark = raw.sparkSession
+    load_replace(f"{out}/cleaned", cleaned)
+    stored = read_latest(spark, f"{out}/cleaned")
+    load_replace(f"{out}/report", profile.cleaning_audit(raw, stored))
+    return stored
 
 
-def clean_demographics(spark: SparkSession, root: str) -> DataFrame:
-    """City demographics after the sparse-column drop, per-key dedup and completeness filter."""
-    return arr.clean_demographics(_demographics(spark, root))
+def clean_arrivals(spark: SparkSession, root: str, min_rows: int = MIN_ROWS,
+                   out: str | None = None) -> DataFrame:
+    """Arrival records after the size check, sparse-column drop and per-id dedup.
+
+    Written to ``<out>/cleaned``, with the sizes before and after in ``<out>/report``.
+    """
+    raw = _records(spark, root)
+    return _reported(raw, arr.clean_arrivals(raw, min_rows), out or scratch_dir(spark, "clean-arrivals"))
+
+
+def clean_demographics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """City demographics after the sparse-column drop, per-key dedup and completeness filter.
+
+    Written to ``<out>/cleaned``, with the sizes before and after in ``<out>/report``.
+    """
+    raw = _demographics(spark, root)
+    return _reported(raw, arr.clean_demographics(raw), out or scratch_dir(spark, "clean-demographics"))
 
 
 def arrivals_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:

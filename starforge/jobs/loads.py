@@ -7,6 +7,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,17 @@ UNION ALL
 SELECT 'immigration_records', COUNT(*), COUNT(DISTINCT cicid) FROM immigration_records
 """
 
+# Checks of a music star before it is published: name, query, expected number.
+STAR_CHECKS = [
+    ("hours", "SELECT COUNT(DISTINCT hour) FROM time", 24),
+    ("orphan_users", "SELECT COUNT(*) FROM songplays p LEFT ANTI JOIN users u ON p.user_id = u.user_id "
+                     "WHERE p.user_id IS NOT NULL", 0),
+    ("orphan_songs", "SELECT COUNT(*) FROM songplays p LEFT ANTI JOIN songs s ON p.song_id = s.song_id "
+                     "WHERE p.song_id IS NOT NULL", 0),
+    ("repeated_plays", "SELECT COUNT(*) - COUNT(DISTINCT struct(session_id, start_time)) FROM songplays", 0),
+    ("unmatched_plays", "SELECT COUNT(*) FROM songplays WHERE song_id IS NULL", 0),
+]
+
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
@@ -83,3 +95,10 @@ def sql_over_tables(spark: SparkSession, root: str, sql: str = DEFAULT_SQL) -> D
     """Name the raw tables as views and run caller-supplied SQL over them."""
     names = ["play_log", "song_files", "immigration_records"]
     return query_views(spark, {n: read_table(spark, root, n) for n in names}, sql)
+
+
+def star_load_with_sql_checks(spark: SparkSession, root: str, out: str | None = None,
+                              checks: Sequence[tuple[str, str, int]] = STAR_CHECKS) -> DataFrame:
+    """Load the music star and publish it only if all of the caller's SQL checks pass."""
+    log, catalog = _inputs(spark, root)
+    return loads.load_checked_star(log, catalog, out or scratch_dir(spark, "checked-star"), checks)

@@ -19,7 +19,12 @@ CHECK_SCHEMA = "check string, expected bigint, actual bigint, passed boolean"
 
 
 class CheckFailed(ValueError):
-    """A data-quality check did not pass."""
+    """A data-quality check did not pass; names the check, its expected and its actual value."""
+
+    def __init__(self, check: str, expected: int, actual: int | None):
+        got = "no row or value" if actual is None else actual
+        super().__init__(f"check {check} failed: expected {expected}, got {got}")
+        self.check, self.expected, self.actual = check, expected, actual
 
 
 def _check_row(df: DataFrame, name: str, expected: Column, actual: Column,
@@ -53,7 +58,7 @@ def check_min_rows(df: DataFrame, more_than: int) -> int:
     """Fail unless ``df`` has strictly more than ``more_than`` rows; returns the count."""
     n = df.count()
     if n <= more_than:
-        raise CheckFailed(f"expected more than {more_than} rows, found {n}")
+        raise CheckFailed("min_rows", more_than, n)
     return n
 
 
@@ -128,27 +133,30 @@ def enforce(checks: DataFrame, strict: bool = True) -> list:
     if strict:
         for r in rows:
             if not r["passed"]:
-                raise CheckFailed(f"check {r['check']} failed: expected {r['expected']}, "
-                                  f"got {r['actual']}")
+                raise CheckFailed(r["check"], r["expected"], r["actual"])
     return rows
 
 
-def run_checks(spark: SparkSession, checks: Sequence[tuple[str, str, object]],
+def run_checks(spark: SparkSession, checks: Sequence[tuple[str, str, int]],
                strict: bool = True) -> DataFrame:
-    """Run (name, scalar SQL, expected) checks in order.
+    """Run (name, SQL query, expected number) checks in order, up to the first failure.
 
-    Each query's first cell is compared with its expected value; an empty
-    result fails.  With ``strict`` the first mismatch raises and later checks
-    are not run.
+    A check passes if the first value of its query's result equals the expected number; a result
+    without rows fails.  With ``strict`` a failure raises.  Returns one row per check: its number
+    from 1, name, expected and actual value, status (``passed``, ``failed`` or ``not run``) and whether
+    it passed.
     """
-    rows = []
-    for name, sql, expected in checks:
-        first = spark.sql(sql).first()
-        actual = None if first is None else first[0]
-        passed = first is not None and actual == expected
-        rows.append((name, None if expected is None else int(expected),
-                     None if actual is None else int(actual), passed))
-        if strict and not passed:
-            what = "returned no row" if first is None else f"expected {expected}, got {actual}"
-            raise CheckFailed(f"check {name} failed: {what}")
-    return spark.createDataFrame(rows, CHECK_SCHEMA)
+    rows, status = [], "passed"
+    for number, (name, sql, expected) in enumerate(checks, 1):
+        actual = None
+        if status == "passed":
+            first = spark.sql(sql).first()
+            actual = None if first is None or first[0] is None else int(first[0])
+            status = "passed" if first is not None and first[0] == expected else "failed"
+            if strict and status == "failed":
+                raise CheckFailed(name, expected, actual)
+        else:
+            status = "not run"
+        rows.append((number, name, expected, actual, status, status == "passed"))
+    return spark.createDataFrame(
+        rows, "check_no int, check string, expected bigint, actual bigint, status string, passed boolean")

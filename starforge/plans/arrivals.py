@@ -58,7 +58,7 @@ def clean_arrivals(records: DataFrame, min_rows: int | None = None,
     """
     rows, missing = missing_profile(records)
     if min_rows is not None and rows <= min_rows:
-        raise CheckFailed(f"expected more than {min_rows} rows, found {rows}")
+        raise CheckFailed("min_rows", min_rows, rows)
     kept = records.drop(*sparse_columns(records, threshold, (rows, missing)))
     return dedup_by_key(drop_missing_keys(kept, ["cicid"]), ["cicid"])
 
@@ -142,9 +142,9 @@ def arrivals_quality_checks(fact: DataFrame, port: DataFrame, date: DataFrame,
         null_count_check(port, "port_code", "port_code_null"),
         null_count_check(date, "arr_date", "arr_date_null"),
         null_count_check(visa, "visa_type", "visa_type_null"),
-        null_count_check(demographics, "state_code", "state_code_null"),
         check_cardinality_equal(fact, "arr_date", date, "arr_date_cardinality"),
         check_cardinality_equal(fact, "visa_type_id", visa, "visa_type_cardinality"),
+        null_count_check(demographics, "state_code", "state_code_null"),
         check_cardinality_covered(fact, "state", demographics, "state_coverage"),
     )
 

@@ -10,20 +10,23 @@ removed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.operators.quality import (
     CHECK_SCHEMA,
+    CheckFailed,
     enforce,
     null_count_check,
+    run_checks,
     union_checks,
 )
 from starforge.plans import arrivals as arr
 from starforge.plans import music, serving
-from starforge.sinks.versions import BATCH, committed, read_batches, read_latest
+from starforge.sinks.versions import latest, new_stamp, read_batches, read_latest
 from starforge.sinks.writers import (
     load_append,
     load_replace,
@@ -63,22 +66,61 @@ def load_star_row(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     return read_latest(spark, _t(out, "songplays"))
 
 
+# Each serving table's builder, and the columns it is bucketed and sorted by.
+SERVING_LAYOUT = {
+    "session_item_table": (serving.session_item_table, ["session_id"], ["item_in_session"]),
+    "user_session_playlist": (serving.user_session_playlist, ["user_id", "session_id"], ["item_in_session"]),
+    "song_listeners": (serving.song_listeners, ["song"], ["user_id"]),
+}
+
+
+def store_serving_table(events: DataFrame, name: str, out: str, buckets: int = 16) -> DataFrame:
+    """Build one serving table, write it laid out for its lookup and read it back.
+
+    The catalog name is ``serving.<name>``; a filter on the bucket columns reads one bucket.
+    """
+    spark = events.sparkSession
+    build, keys, order = SERVING_LAYOUT[name]
+    spark.sql("CREATE DATABASE IF NOT EXISTS serving")
+    write_clustered(build(events), f"serving.{name}", _t(out, name), keys, order, buckets)
+    return spark.table(f"serving.{name}")
+
+
 def load_serving_tables(events: DataFrame, out: str, buckets: int = 16) -> DataFrame:
     """Serving load: the quoted CSV extract and three tables laid out for their lookups."""
     extract = serving.event_extract(events)
     run_concurrently(
         lambda: write_csv_quoted(extract, _t(out, "event_extract")),
-        lambda: write_clustered(serving.session_item_table(events), "session_item_table",
-                                _t(out, "session_item_table"), ["session_id"],
-                                ["item_in_session"], buckets),
-        lambda: write_clustered(serving.user_session_playlist(events), "user_session_playlist",
-                                _t(out, "user_session_playlist"), ["user_id", "session_id"],
-                                ["item_in_session"], buckets),
-        lambda: write_clustered(serving.song_listeners(events), "song_listeners",
-                                _t(out, "song_listeners"), ["song"], ["user_id"], buckets))
+        *[lambda name=name: store_serving_table(events, name, out, buckets) for name in SERVING_LAYOUT])
     return extract
 
 
+def load_checked_star(log: DataFrame, catalog: DataFrame, out: str,
+                      checks: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Build the row-variant star, run the caller's SQL checks on it, publish it if all pass.
+
+    The five tables are written under a new ``<out>/candidates`` folder and named as temporary
+    views for the checks, which are (name, query, expected number).  Publishing stores the
+    candidate's folder in ``<out>/published``, so readers change over to all five tables at once and
+    a failed run leaves the star published before as it was.  Returns one row per check.
+    """
+    spark = log.sparkSession
+    candidate = _t(out, f"candidates/{new_stamp()}")
+    load_star_row(log, catalog, candidate)
+    for name in schemas.STAR:
+        read_latest(spark, _t(candidate, name)).createOrReplaceTempView(name)
+    report = run_checks(spark, checks, strict=False)
+    if all(row["passed"] for row in report.collect()):
+        load_replace(_t(out, "published"), spark.createDataFrame([(candidate,)], "folder string"))
+    return report.drop("passed")
+
+
+def read_published_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The five tables of the star that last passed its checks."""
+    folder = read_latest(spark, _t(out, "published")).first()["folder"]
+    return {name: read_latest(spark, _t(folder, name)) for name in schemas.STAR}
+
+
 def load_warehouse(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """Warehouse-variant load: reset, stage both inputs typed, insert the fact and dimensions, time last."""
     spark = log.sparkSession
@@ -124,27 +166,6 @@ def _staged_as_log(staged: DataFrame) -> DataFrame:
                          F.col("iteminsession").alias("itemInSession"))
 
 
-def extend_time(spark, out: str) -> list[str]:
-    """Bring the appended time table up to date with the appended fact.
-
-    ``time`` has one row per fact row, so it equals the time rows of every
-    fact batch.  Each fact batch gets a time batch under the same stamp; only
-    fact batches without one are read, so a run scans its new fact rows
-    rather than the whole fact, and a batch missed by an interrupted run is
-    caught up by the next.
-    """
-    done = {p.rsplit("/", 1)[-1] for p in committed(spark, _t(out, "time"), BATCH)}
-    written = []
-    for batch in committed(spark, _t(out, "songplays"), BATCH):
-        name = batch.rsplit("/", 1)[-1]
-        if name in done:
-            continue
-        rows = spark.read.schema(schemas.SONGPLAYS_HASHED).parquet(batch)
-        written.append(load_append(_t(out, "time"), music.dim_time_fact(rows), schemas.TIME,
-                                   stamp=name.split("=", 1)[1]))
-    return written
-
-
 SCHEDULED_CHECKS = [("songplays", "user_id"), ("artists", "name"), ("songs", "title"),
                     ("users", "first_name"), ("time", "weekday")]
 
@@ -154,8 +175,8 @@ def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
                    log_prefix: str = "log_data", strict: bool = True) -> DataFrame:
     """One scheduled run: restage, append the fact, bring the dimensions up to date, check.
 
-    Users, songs and artists are replaced; time, which has one row per fact
-    row, gains the time rows of each new fact batch.  In backfill mode only
+    The four dimensions are replaced; time has one row per row of the whole
+    appended fact.  In backfill mode only
     log lines whose file lies directly in the execution month's folder are
     staged.  The five NULL checks run on the written
     tables; with ``strict`` the first failure raises and names the check.
@@ -180,10 +201,9 @@ def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
         lambda: load_replace(_t(out, "users"), music.dim_users_distinct(plays_log)),
         lambda: load_replace(_t(out, "songs"), music.dim_songs_distinct(catalog)),
         lambda: load_replace(_t(out, "artists"), music.dim_artists_distinct(catalog)),
-        lambda: extend_time(spark, out))
-    tables = {"songplays": fact, "time": read_batches(spark, _t(out, "time"), schemas.TIME)}
+        lambda: load_replace(_t(out, "time"), music.dim_time_fact(fact), schemas.TIME))
     checks = union_checks(*[
-        null_count_check(tables[table] if table in tables else read_latest(spark, _t(out, table)),
+        null_count_check(fact if table == "songplays" else read_latest(spark, _t(out, table)),
                          column, f"{table}.{column}")
         for table, column in SCHEDULED_CHECKS])
     rows = enforce(checks, strict)
@@ -217,3 +237,22 @@ def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataF
         lambda: write_parquet(port, _t(out, "dim_port")),
         lambda: write_parquet(demo_dim, _t(out, "dim_demographics")))
     return read_latest(spark, _t(out, "fact_arrivals")).select(*fact.columns)
+
+
+def try_arrivals_load(records: DataFrame, ports: DataFrame, demographics: DataFrame, out: str,
+                      min_rows: int) -> tuple[str, str | None, int | None, int | None, int]:
+    """Run a strict arrivals load and tell how it ended.
+
+    Returns ``written`` or ``failed``, the failed check with its expected and actual value, and the
+    rows of the stored fact afterwards.
+    """
+    failed = None
+    try:
+        load_arrivals_star(records, ports, demographics, out, min_rows)
+    except CheckFailed as error:
+        failed = error
+    fact = _t(out, "fact_arrivals")
+    rows = read_latest(records.sparkSession, fact).count() if latest(records.sparkSession, fact) else 0
+    if failed is None:
+        return "written", None, None, None, rows
+    return "failed", failed.check, failed.expected, failed.actual, rows

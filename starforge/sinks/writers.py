@@ -70,13 +70,18 @@ def write_clustered(df: DataFrame, table: str, table_dir: str, distribute_by: Se
     """Write a lookup table bucketed on its partition key and sorted on its clustering key.
 
     The table is registered in the session catalog under ``table`` so reads
-    filtered on the bucket column prune buckets.  A previous registration is
-    dropped from the catalog only (the table is external); its files stay.
+    filtered on the bucket column prune buckets.  An earlier external table of that
+    name is dropped from the catalog only; its files stay.  A managed table, whose
+    files would go with its name, is an error.  Rows are first shuffled by the bucket
+    columns, so each bucket is one file; choose ``buckets`` by the table's size.
     """
     spark = df.sparkSession
     path = new_child(table_dir, SNAPSHOT)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.bucketBy(buckets, *distribute_by).sortBy(*sort_by)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} isn't an external table; choose another name")
+        spark.sql(f"DROP TABLE {table}")
+    (df.repartition(buckets, *distribute_by).write.bucketBy(buckets, *distribute_by).sortBy(*sort_by)
      .option("path", path).format("parquet").saveAsTable(table))
     return path
 

@@ -103,3 +103,13 @@ def test_state_rollup_counts_each_city_once(spark):
     corr = {r.measure: r for r in analytics.arrival_correlations(
         analytics.arrivals_by_state(fact, demo)).collect()}
     assert corr["total_population"].n_states == 1 and corr["total_population"].correlation is None
+
+
+def test_cleaning_reports_sizes_before_and_after(spark, data_dir, scratch):
+    from starforge.jobs import arrivals as jobs
+    from starforge.sinks.versions import read_latest
+    cleaned = jobs.clean_arrivals(spark, str(data_dir / "sf0.001"), out=scratch)
+    report = read_latest(spark, f"{scratch}/report").first()
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "immigration_records.parquet"))
+    assert (report.rows_before, report.columns_before) == (raw.count(), len(raw.columns))
+    assert (report.rows_after, report.columns_after) == (cleaned.count(), len(cleaned.columns))

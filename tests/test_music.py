@@ -128,14 +128,43 @@ def test_top_played_from_any_fact(spark):
 def test_scheduled_time_follows_every_fact_batch(spark, scratch):
     from starforge import schemas
     from starforge.plans import loads
-    from starforge.sinks.versions import read_batches
+    from starforge.sinks.versions import read_batches, read_latest
     from starforge.sinks.writers import load_append
     log_df, cat = log(spark), catalog(spark)
     loads.load_scheduled(log_df, cat, scratch)
-    # A fact batch whose time batch is missing, as after an interrupted run.
+    # A fact batch without its time rows, as after an interrupted run.
     load_append(f"{scratch}/songplays", music.songplays_scheduled(log_df, cat), schemas.SONGPLAYS_HASHED)
     loads.load_scheduled(log_df, cat, scratch)
     fact = read_batches(spark, f"{scratch}/songplays")
-    time = read_batches(spark, f"{scratch}/time")
+    time = read_latest(spark, f"{scratch}/time")
     assert fact.count() == 3 * 8 and time.count() == fact.count()
     assert sorted(map(tuple, time.collect())) == sorted(map(tuple, music.dim_time_fact(fact).collect()))
+
+
+def test_star_is_published_only_if_every_check_passes(spark, scratch):
+    from starforge.plans import loads
+    count = "SELECT COUNT(*) FROM songplays"
+    plays = music.filter_plays(log(spark)).count()
+    good = loads.load_checked_star(log(spark), catalog(spark), scratch, [("plays", count, plays)])
+    assert [r.status for r in good.collect()] == ["passed"]
+    before = loads.read_published_star(spark, scratch)["songplays"].inputFiles()
+    bad = loads.load_checked_star(log(spark), catalog(spark), scratch,
+                                  [("plays", count, plays), ("none", count, 0), ("later", count, plays)])
+    assert [(r.check_no, r.actual, r.status) for r in bad.collect()] == [
+        (1, plays, "passed"), (2, plays, "failed"), (3, None, "not run")]
+    assert loads.read_published_star(spark, scratch)["songplays"].inputFiles() == before
+
+
+def test_users_changing_level_across_sessions_and_days(spark):
+    from starforge.plans import listening
+    day = 86_400_000
+    # Made-up plays: two sessions overlap, one line is repeated, one level is unknown.
+    rows = [("NextSong", " 7 ", "free", 1, 0, 1000), ("NextSong", "7", "paid", 2, 0, 2000),
+            ("NextSong", "7", "paid", 2, 0, 2000), ("NextSong", "7", "free", 1, 1, 3000),
+            ("NextSong", "7", "gold", 1, 2, 4000), ("NextSong", "7", "free", 3, 0, day + 1),
+            ("NextSong", "7", "paid", 3, 1, 3 * day), ("Home", "7", "free", 3, 2, 4 * day),
+            ("NextSong", "", "paid", 4, 0, 5), ("NextSong", "8", "paid", 5, 0, 5)]
+    df = spark.createDataFrame(rows, "page string, userId string, level string, sessionId long, "
+                                     "itemInSession long, ts long")
+    got = sorted((r.user_id, r.change_no, r.to_level, r.session_id) for r in listening.level_changes(df).collect())
+    assert got == [(7, 1, "paid", 2), (7, 2, "free", 1), (7, 3, "paid", 3)]

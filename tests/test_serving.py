@@ -59,3 +59,11 @@ def test_loading_the_same_rows_twice_changes_nothing(spark):
     once = serving.session_item_table(_events(spark))
     twice = serving.session_item_table(_events(spark).unionByName(_events(spark)))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_lookup_reads_one_bucket_of_the_stored_table(spark, scratch):
+    from starforge.plans import loads
+    table = loads.store_serving_table(_events(spark), "session_item_table", scratch, buckets=8)
+    found = serving.session_item_lookup(table, 338, 4)
+    assert [r.song for r in found.collect()] == ["Twin Remix"]
+    assert "SelectedBucketsCount: 1 out of 8" in found._jdf.queryExecution().toString()

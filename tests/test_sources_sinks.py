@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+
+import pytest
 import json
 import os
 
@@ -210,3 +212,10 @@ def test_backfill_reads_only_the_month_folder(spark, scratch):
     assert sorted(r.log_file for r in got.collect()) == ["log_data/2018/01/b.json", "log_data/2018/1/a.json"]
     assert files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2018, 1, 3)).count() == 4
     assert files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2019, 5, 1), backfill=True).count() == 0
+
+
+def test_a_managed_table_is_never_replaced(spark, scratch):
+    spark.range(3).write.mode("overwrite").saveAsTable("kept_by_its_owner")
+    with pytest.raises(ValueError):
+        write_clustered(spark.range(1), "kept_by_its_owner", f"{scratch}/t", ["id"], ["id"], buckets=2)
+    assert spark.table("kept_by_its_owner").count() == 3

@@ -215,7 +215,8 @@ def test_backfill_reads_only_the_month_folder(spark, scratch):
 
 
 def test_a_managed_table_is_never_replaced(spark, scratch):
-    spark.range(3).write.mode("overwrite").saveAsTable("kept_by_its_owner")
+    spark.sql(f"CREATE DATABASE owned LOCATION '{scratch}/owned'")
+    spark.range(3).write.saveAsTable("owned.kept")
     with pytest.raises(ValueError):
-        write_clustered(spark.range(1), "kept_by_its_owner", f"{scratch}/t", ["id"], ["id"], buckets=2)
-    assert spark.table("kept_by_its_owner").count() == 3
+        write_clustered(spark.range(1), "owned.kept", f"{scratch}/t", ["id"], ["id"], buckets=2)
+    assert spark.table("owned.kept").count() == 3

@@ -14,16 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starforge.llm.arrow import slices, text_buffers
 from starforge.llm.bpe import pieces
 from starforge.session import scratch_dir
 
 LIMIT = 18
 STRETCH = 512
 KNOWN_PIECES = 400_000
+SLICE_BYTES = 8 << 20
+LAST_LATIN = "\u024f"
+# A space with white space before it and white space or the end of the text behind it.
+INNER_SPACE = r"[\t-\r \x{85}\pZ] ([\t-\r \x{85}\pZ]|\z)"
 
 
 def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
@@ -78,28 +84,28 @@ def write_bits(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple
     words = np.zeros(int(ends[-1] + 63) // 64 + 1, np.uint64)
     room = 64 - (starts & 63) - size
     code = codes[ids]
-    here = np.where(room >= 0, code << np.maximum(room, 0).astype(np.uint64),
-                    code >> np.maximum(-room, 0).astype(np.uint64))
+    # A code that crosses into the next word leaves its last bits at that word's top.
+    over = np.flatnonzero(room < 0)
+    here = code << room.view(np.uint64)
+    here[over] = code[over] >> (-room[over]).astype(np.uint64)
     at = starts >> 6
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     words[at[first]] = np.add.reduceat(here, first)
-    # A code that crosses into the next word leaves its last bits at that word's top.
-    over = np.flatnonzero(room < 0)
     words[at[over] + 1] += code[over] << (64 + room[over]).astype(np.uint64)
     return words.astype(">u8").tobytes()[:int(ends[-1] + 7) // 8], starts[::STRETCH]
 
 
-def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Id and code length for every possible next ``LIMIT`` bits."""
+def decode_table(lengths: np.ndarray) -> np.ndarray:
+    """Id and, in the lowest five bits, code length for every possible next ``LIMIT`` bits."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     ids = np.repeat(order, 1 << (LIMIT - lengths[order]))
     ids = np.concatenate((ids, np.zeros((1 << LIMIT) - len(ids), np.int64)))
-    return ids.astype(np.uint32), lengths[ids]
+    return (ids << 5 | lengths[ids]).astype(np.uint32)
 
 
 def read_bits(bits: list[bytes], offsets: list[np.ndarray], counts: np.ndarray,
-              table: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+              table: np.ndarray) -> list[np.ndarray]:
     """Ids of several documents; all their stretches are decoded side by side."""
     padded = [b + bytes(8 + -len(b) % 8) for b in bits]
     bases = np.cumsum([0, *map(len, padded)])
@@ -113,51 +119,90 @@ def read_bits(bits: list[bytes], offsets: list[np.ndarray], counts: np.ndarray,
     out, place = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint32), first + np.repeat(ends - counts, stretches)
     order = np.argsort(-left, kind="stable")
     at, left, place = at[order], left[order], place[order]
-    ids, sizes = table
     for step in range(int(left.max()) if len(left) else 0):
         live = int(np.searchsorted(-left, -step, side="left"))
         now = at[:live]
         word, shift = now >> 6, (now & 63).astype(np.uint64)
         window = words[word] << shift | (words[word + 1] >> np.uint64(1)) >> (np.uint64(63) - shift)
         window >>= np.uint64(64 - LIMIT)
-        out[place[:live] + step] = ids[window]
-        at[:live] += sizes[window]
+        found = table[window]
+        out[place[:live] + step] = found >> 5
+        at[:live] += found & 31
     return np.split(out, ends[:-1]) if len(ends) else []
 
 
+class _Letters(dict):
+    """Characters as the tokenizer's vocabulary writes their bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = text = "".join(t for t, _ in self.split(chr(code)))
+        return text
+
+
 class _KnownPieces(dict):
     """Ids of pieces of text as bytes; a piece is encoded when it is first asked for.
 
     The tokenizer's own two steps, splitting and merging, are called directly, which costs a
-    third of a full call for one short piece.
+    third of a full call for one short piece.  A word of Latin letters needs no splitting.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        self.space = self.split(" a")[0][0][:-1]
+        self.letters = _Letters(tokenizer)
 
-    def __missing__(self, piece: str) -> bytes:
-        word = piece.removeprefix(" ")
-        if word.isascii() and word.isalpha():
-            words = [self.space + word if len(word) < len(piece) else word]
+    def __missing__(self, text: str) -> bytes:
+        word = text.removeprefix(" ")
+        if word.isalpha() and max(word) <= LAST_LATIN:
+            words = [text.translate(self.letters)]
         else:
-            words = [w for w, _ in self.split(piece)]
-        self[piece] = ids = array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
+            parts = pieces(text)
+            if len(parts) > 1:
+                return b"".join(map(self.__getitem__, parts))
+            words = [w for w, _ in self.split(text)]
+        self[text] = ids = array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
         return ids
 
 
+def encode_texts(texts: pa.Array, known: _KnownPieces) -> list[bytes]:
+    """Ids of every text; each distinct word between spaces is looked up once.
+
+    A space starts a new word for the tokenizer too, unless it lies inside a longer run of
+    white space; texts with such runs are cut by the slower general rule.
+    """
+    texts = pc.fill_null(texts, "")
+    words = pc.split_pattern(texts, " ")
+    bounds = np.asarray(words.offsets).astype(np.int64)
+    distinct = words.flatten().dictionary_encode()
+    first = bounds[:-1] - bounds[0]
+    order = np.array(distinct.indices, np.int64)
+    # The first word of a text has no space before it, so it gets an entry of its own.
+    openings = distinct.dictionary.take(pa.array(order[first])).to_pylist()
+    order[first] = len(distinct.dictionary) + np.arange(len(first))
+    ids = [known[" " + w] for w in distinct.dictionary.to_pylist()] + [known[w] for w in openings]
+    laid = pa.array(ids, pa.large_binary()).take(pa.array(order))
+    cuts = np.frombuffer(laid.buffers()[1], np.int64)[bounds - bounds[0]].tolist()
+    data = memoryview(laid.buffers()[2] or b"")
+    coded = [bytes(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+    for i in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, INNER_SPACE))):
+        coded[i] = b"".join(map(known.__getitem__, pieces(texts[int(i)].as_py())))
+    return coded
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """doc_id and ids (little-endian, 32 bits each) of every text, with ``end_id`` behind the last."""
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(sent.value)
-        end, known = array("I", [end_id]).tobytes(), _KnownPieces(tokenizer)
+        end, known = array("I", [end_id]).tobytes(), _KnownPieces(Tokenizer.from_str(sent.value))
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                own = batch.slice(first, 256)
-                ids = [b"".join(map(known.__getitem__, pieces(t.as_py() or ""))) + end for t in own["text"]]
+            for first, last in slices(text_buffers(batch["text"])[1], SLICE_BYTES):
+                own = batch.slice(first, last - first)
+                ids = [i + end for i in encode_texts(own["text"], known)]
                 yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
                 if len(known) > KNOWN_PIECES:
                     known.clear()

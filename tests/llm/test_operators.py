@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,20 @@ def test_encoding_equals_the_library_and_decodes_back(docs, empty):
     for i, r in by_id(decoded).items():
         assert np.frombuffer(r["ids"], "<u4").tolist() == encoding.encode_ordinary(texts[i])
         assert bytes(r["decoded"]).decode() == texts[i]
-    assert bpe.encode_documents(empty, ranks).count() == 0
+    assert by_id(bpe.encode_documents(docs, ranks, decode=True)) == by_id(decoded)
+    assert bpe.encode_documents(empty, ranks, decode=True).count() == 0
+
+
+def test_words_between_spaces_are_encoded_as_in_the_whole_text():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(5)
+    texts = ["", "  ", "été  Übe ß,x <|endoftext|>"] + [
+        "".join(rng.choices(" \n\t ab'sé.,1\x1c\u2003\xa0_²", k=rng.randrange(14))) for _ in range(5_000)]
+    found = token_files.encode_texts(pa.array([None, *texts]), token_files._KnownPieces(tokenizer))
+    assert found[0] == b""
+    for text, ids in zip(texts, found[1:]):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_round_trip(spark, docs, scratch):

@@ -132,9 +132,18 @@ def _laid_out(table: pa.Table, parts: int) -> Iterator[tuple[pa.Array, list[byte
         yield rows["doc"][first:last], [coded[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _token_bytes(ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes of every text, looked up id by id and joined; null ids give null."""
+    return pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(i.as_buffer(), "<u4").tolist()))
+                     if i.is_valid else None for i in ids], pa.binary())
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """doc_id and ``ids``, the token ids of the whole text as little-endian unsigned 32-bit integers.
 
+    With ``decode`` there is also ``decoded``, as ``decode_documents`` gives it, made in the same
+    tasks: that takes half the Python processes of a second step.
+
     Null and empty texts have no ids.  Every row is encoded by itself, repeated ones too; an
     empty table gives an empty result.  ``ranks`` is a vocabulary of fixed size and is sent to
     every executor.  A piece found in every document is one entry per block of
@@ -146,6 +155,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(ranks)
+    tokens = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()}) if decode else None
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -184,26 +194,26 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def lay_out(table: pa.Table) -> pa.Table:
         found = list(_laid_out(table, parts))
-        return pa.table({"doc_id": pa.concat_arrays([d for d, _ in found]),
-                         "ids": pa.array([i for _, ids in found for i in ids], pa.binary())})
+        out = {"doc_id": pa.concat_arrays([d for d, _ in found]),
+               "ids": pa.array([i for _, ids in found for i in ids], pa.binary())}
+        if decode:
+            out["decoded"] = _token_bytes(out["ids"], tokens.value)
+        return pa.table(out)
 
     coded = split(documents=False).repartition(parts, "part").mapInArrow(encode, BLOCK_SCHEMA)
     return (split(documents=True).union(coded).groupBy("block")
-            .applyInArrow(lay_out, f"doc_id {id_type}, ids binary"))
+            .applyInArrow(lay_out, f"doc_id {id_type}, ids binary" + ", decoded binary" * decode))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes of all its ``ids`` joined; null ids give null."""
-    sent = encoded.sparkSession.sparkContext.broadcast(ranks)
+    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in sent.value.items()}
         for batch in batches:
             for first in range(0, len(batch), 512):
                 own = batch.slice(first, 512)
-                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i.as_buffer(), "<u4").tolist()))
-                         if i.is_valid else None for i in own["ids"]]
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*own.columns, _token_bytes(own["ids"], tokens.value)],
                                                  [*own.schema.names, "decoded"])
 
     rest = encoded.drop("decoded")

@@ -75,7 +75,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode every text: number of ids, digest of the ids, digest of the decoded bytes."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    decoded = bpe.encode_documents(docs, ranks, decode=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

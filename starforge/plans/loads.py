@@ -95,6 +95,32 @@ def load_serving_tables(events: DataFrame, out: str, buckets: int = 16) -> DataF
     return extract
 
 
+def upsert_serving_tables(events: DataFrame, out: str, buckets: int = 16) -> None:
+    """Bring the stored serving tables up to date with a batch of new event rows.
+
+    A new key is added; a known key takes the row of its newest play, by ts, session and item, so
+    late rows never overwrite newer ones and a repeated batch changes nothing.  Only the batch and
+    the stored tables are read, never earlier event files.  Each table is written as a new version
+    in its lookup layout, under the catalog name ``serving.current_<name>``.
+    """
+    spark = events.sparkSession
+    spark.sql("CREATE DATABASE IF NOT EXISTS serving")
+
+    def upsert(name: str) -> None:
+        build, keys, order = SERVING_LAYOUT[name]
+        rows, stored = build(events, played=True), latest(spark, _t(out, name))
+        if stored:
+            rows = serving.newest_rows(spark.read.parquet(stored).unionByName(rows), [*keys, *order])
+        write_clustered(rows, f"serving.current_{name}", _t(out, name), keys, order, buckets)
+
+    run_concurrently(*[lambda name=name: upsert(name) for name in SERVING_LAYOUT])
+
+
+def read_serving_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table that ``upsert_serving_tables`` keeps, without the times of the plays behind its rows."""
+    return read_latest(spark, _t(out, name)).drop(*serving.PLAYED)
+
+
 def load_checked_star(log: DataFrame, catalog: DataFrame, out: str,
                       checks: Sequence[tuple[str, str, int]]) -> DataFrame:
     """Build the row-variant star, run the caller's SQL checks on it, publish it if all pass.

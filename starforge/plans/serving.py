@@ -35,17 +35,33 @@ def _last(*values) -> F.Column:
     return F.max(F.struct(F.col("__ts"), F.col("__session"), F.col("__item"), *values))
 
 
-def session_item_table(events: DataFrame) -> DataFrame:
+# When the play behind a stored row happened; kept beside the row where later batches update it.
+PLAYED = ["played_ts", "played_session", "played_item"]
+
+
+def _played(keep: bool) -> list[F.Column]:
+    order = ["__ts", "__session", "__item"]
+    return [F.col("r")[c].alias(name) for c, name in zip(order, PLAYED)] if keep else []
+
+
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, that of the newest play, from rows that carry the ``PLAYED`` columns."""
+    rest = [c for c in rows.columns if c not in keys and c not in PLAYED]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*PLAYED, *rest)).alias("r"))
+    return newest.select(*[c if c in keys else F.col("r")[c].alias(c) for c in rows.columns])
+
+
+def session_item_table(events: DataFrame, played: bool = False) -> DataFrame:
     """(session_id, item_in_session) to the artist, song and length played there."""
     rows = _serving_rows(events).where(F.col("__session").isNotNull() & F.col("__item").isNotNull())
     return (rows.groupBy(F.col("__session").alias("session_id"),
                          F.col("__item").alias("item_in_session"))
-            .agg(_last(F.col("artist"), F.col("song"),
-                       parse_float("length").alias("length")).alias("r"))
-            .select("session_id", "item_in_session", "r.artist", "r.length", "r.song"))
+            .agg(_last(F.col("artist"), parse_float("length").alias("length"),
+                       F.col("song")).alias("r"))
+            .select("session_id", "item_in_session", "r.artist", "r.length", "r.song", *_played(played)))
 
 
-def user_session_playlist(events: DataFrame) -> DataFrame:
+def user_session_playlist(events: DataFrame, played: bool = False) -> DataFrame:
     """(user_id, session_id, item_in_session) to artist, song and the user's name."""
     rows = _serving_rows(events).where(
         F.col("__user").isNotNull() & F.col("__session").isNotNull() & F.col("__item").isNotNull())
@@ -54,16 +70,16 @@ def user_session_playlist(events: DataFrame) -> DataFrame:
             .agg(_last(F.col("artist"), F.col("song"), F.col("firstName").alias("first_name"),
                        F.col("lastName").alias("last_name")).alias("r"))
             .select("user_id", "session_id", "item_in_session", "r.artist", "r.song",
-                    "r.first_name", "r.last_name"))
+                    "r.first_name", "r.last_name", *_played(played)))
 
 
-def song_listeners(events: DataFrame) -> DataFrame:
+def song_listeners(events: DataFrame, played: bool = False) -> DataFrame:
     """(song, user_id) to the listener's name from their last play of the song."""
     rows = _serving_rows(events).where(F.col("__user").isNotNull())
     return (rows.groupBy(F.col("song"), F.col("__user").alias("user_id"))
             .agg(_last(F.col("firstName").alias("first_name"),
                        F.col("lastName").alias("last_name")).alias("r"))
-            .select("song", "user_id", "r.first_name", "r.last_name"))
+            .select("song", "user_id", "r.first_name", "r.last_name", *_played(played)))
 
 
 def session_item_lookup(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

@@ -67,3 +67,17 @@ def test_lookup_reads_one_bucket_of_the_stored_table(spark, scratch):
     found = serving.session_item_lookup(table, 338, 4)
     assert [r.song for r in found.collect()] == ["Twin Remix"]
     assert "SelectedBucketsCount: 1 out of 8" in found._jdf.queryExecution().toString()
+
+
+def test_upserts_in_any_order_equal_a_build_from_all_rows(spark, scratch):
+    from starforge.plans import loads
+    events = _events(spark)
+    late, early = events.where("ts >= 1700"), events.where("ts < 1700")
+    for batch in (late, early, late, events.limit(0)):
+        loads.upsert_serving_tables(batch, scratch, buckets=2)
+    for name, (build, _, _) in loads.SERVING_LAYOUT.items():
+        stored = loads.read_serving_table(spark, scratch, name)
+        assert stored.columns == build(events).columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, build(events).collect()))
+    assert "SelectedBucketsCount: 1 out of 2" in serving.session_item_lookup(
+        spark.table("serving.current_session_item_table"), 338, 4)._jdf.queryExecution().toString()

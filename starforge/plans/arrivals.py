@@ -8,6 +8,8 @@ fact that references it agree even when computed in separate jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +50,19 @@ DEMOGRAPHICS_KEY = ["city", "race", "state_code"]
 
 
 def clean_arrivals(records: DataFrame, min_rows: int | None = None,
-                   threshold: float = 0.7) -> DataFrame:
+                   threshold: float = 0.7, order: Sequence[str] | None = None) -> DataFrame:
     """Size check, drop mostly-missing columns, drop rows without an id, one row per id.
 
     With ``min_rows`` the input must have strictly more rows or the step
     fails; the row count comes from the same pass that profiles missing
     values.  A record id with several differing rows keeps one whole row (the
-    same one on every run).
+    same one on every run; the first in ``order``, if given).
     """
     rows, missing = missing_profile(records)
     if min_rows is not None and rows <= min_rows:
         raise CheckFailed("min_rows", min_rows, rows)
     kept = records.drop(*sparse_columns(records, threshold, (rows, missing)))
-    return dedup_by_key(drop_missing_keys(kept, ["cicid"]), ["cicid"])
+    return dedup_by_key(drop_missing_keys(kept, ["cicid"]), ["cicid"], order)
 
 
 def clean_demographics(demographics: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -81,7 +81,8 @@ def read_newest_partitions(spark: SparkSession, table_dir: str, depth: int) -> D
     A load may hold every partition (a full rebuild) or only some (a backfill
     of one month).  For each partition the newest committed load holding it
     wins, so rebuilding one partition leaves every other partition's files as
-    they were.  Partition columns are recovered from the folder names.
+    they were.  Partition columns are recovered from the folder names; a column that
+    a load lacks is NULL in its rows.
     """
     loads = committed(spark, table_dir, SNAPSHOT)
     owner: dict[str, str] = {}
@@ -99,7 +100,7 @@ def read_newest_partitions(spark: SparkSession, table_dir: str, depth: int) -> D
              for load, leaves in sorted(by_load.items())]
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(part, allowMissingColumns=True)
     return out
 
 

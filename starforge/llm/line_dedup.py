@@ -52,8 +52,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     each removed line in the original text, in characters, and the doc_id of the
     document that keeps it.  Lines under ``min_words`` words are too common to be
     copies and stay.  Null and empty texts stay as they are; a text can become empty.
-    Rows without an id rank last.  Rows with the same doc_id count as one document, so
-    exact repeats of a row all keep their text.  An empty table gives an empty result.
+    Rows without an id rank last.  Rows that share a doc_id, or have none, are told apart
+    by their text; only repeats of both count as one document and all keep their text.
+    An empty table gives an empty result.
 
     Counts per line are combined before the shuffle, so a line found in a third of all
     documents is no burden; the join that marks its occurrences carries only ids and
@@ -75,10 +76,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     found = docs.select(*row, "text").mapInArrow(
         units, f"row_id {kind}, row_hash long, start int, end int, high long, low long, again boolean")
     repeated = (found.groupBy("high", "low")
-                .agg(F.min("row_id").alias("kept_in"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
+                .agg(F.min(F.struct(F.col("row_id").isNull().alias("no_id"), F.col("row_id").alias("kept_in"),
+                                    F.col("row_hash").alias("kept_hash"))).alias("kept"),
+                     F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("high", "low", "kept.kept_in", "kept.kept_hash"))
     removed = (found.join(repeated, ["high", "low"])
-               .where(F.col("again") | ~F.col("row_id").eqNullSafe(F.col("kept_in")))
+               .where(F.col("again") | ~F.col("row_id").eqNullSafe(F.col("kept_in"))
+                      | (F.col("row_hash") != F.col("kept_hash")))
                .groupBy("row_id", "row_hash")
                .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("kept_in").alias("kept_in"))))
                     .alias("removed_lines")))

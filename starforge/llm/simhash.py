@@ -16,7 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
@@ -57,15 +57,15 @@ _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder=
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every row."""
+    """``docs`` with the fingerprint (as a signed long) of every row in place of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(t.as_py(), width) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            rest = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(values.view(np.int64))],
+                                             [*rest.schema.names, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    return docs.mapInArrow(run, docs.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
 def bit_ranges(radius: int) -> list[tuple[int, int]]:
@@ -151,6 +151,14 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile: int = TILE) -> Dat
     return cells.select("values").mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(marked: DataFrame, order: Column, radius: int, tile: int) -> DataFrame:
+    """Every distinct fingerprint with its component and ``least``, the smallest ``order`` among its rows."""
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(order).alias("least")), "simhash-distinct")
+    groups = materialize(connected_components(fingerprint_links(distinct, radius, tile)), "simhash-groups")
+    return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, tile: int = TILE) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -163,22 +171,27 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, tile: int
 
     Equal fingerprints are compared once, so copies cost nothing beyond their own rows.
     """
-    marked = materialize(fingerprints(docs, width), "simhash-fingerprints")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")),
-                           "simhash-distinct")
-    groups = materialize(connected_components(fingerprint_links(distinct, radius, tile)), "simhash-groups")
-    grouped = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    marked = materialize(fingerprints(docs.select("doc_id", "text"), width), "simhash-fingerprints")
+    grouped = _grouped(marked, F.col("doc_id"), radius, tile)
     named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     return (marked.join(grouped.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def keep_first(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest doc_id.
+    """One row of every group of near-duplicates: the one with the smallest doc_id.
 
-    Keeps the columns of ``docs``.  Of repeated rows with one doc_id all stay or all go.
+    Keeps the columns of ``docs``.  Rows without an id come last in their group, so one stays
+    only where no other has an id.  Among rows that share an id, a hash of the whole row
+    decides; of rows alike in every column any one stays.
     """
-    groups = near_duplicates(docs, width, radius)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    # Two hashes of all columns stand for the row, whether or not it has an id.
+    keys = {f"__row{i}": F.xxhash64(F.lit(i), *docs.columns) for i in range(2)}
+    marked = materialize(fingerprints(docs.select("doc_id", "text", *[k.alias(n) for n, k in keys.items()]), width),
+                         "simhash-fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys)
+    first = (_grouped(marked, order, radius, TILE).groupBy("component").agg(F.min("least").alias("least"))
+             .select(*[f"least.{n}" for n in keys]))
+    alike = Window.partitionBy(*keys).orderBy(*keys)
+    return (docs.withColumns(keys).join(first, [*keys], "left_semi")
+            .withColumn("__copy", F.row_number().over(alike)).where("__copy = 1").select(*docs.columns))

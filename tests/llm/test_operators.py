@@ -100,6 +100,20 @@ def test_simhash_groups_equal_brute_force(spark, docs, empty):
     assert len(set(zip(parts, label.tolist()))) == len(set(parts)) == len(set(label.tolist()))
 
 
+def test_one_row_of_every_group_stays_with_or_without_an_id(spark):
+    other, third = "a text of its own that nothing else resembles", "yet another one about ships and harbours"
+    rows = [(None, PROSE), (4, PROSE), (4, PROSE), (9, PROSE), (None, other), (None, other), (4, third)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_first(table).collect()]
+    assert sorted(kept, key=str) == sorted([(4, PROSE), (None, other), (4, third)], key=str)
+
+
+def test_a_line_stays_once_among_documents_without_an_id(spark):
+    rows = [(None, f"{PROSE}\nnumber {i}") for i in range(3)] + [(7, "one"), (7, "two")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(PROSE in r["text"] for r in found) == 1 and len(found) == 5
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}

@@ -221,3 +221,13 @@ def test_classifiers_rank_held_out_rows(spark, docs, empty):
     none = known.limit(0)
     assert toxicity.score_texts(empty, toxicity.learn_toxicity(empty, none)).count() == 0
     assert quality_model.score_quality(docs, quality_model.learn_quality(docs, none)).first()["quality"] == 0.5
+
+
+def test_a_rare_toxic_word_counts_in_a_large_corpus(spark):
+    """The insult is made up for the test."""
+    rows = [(PROSE + " ") * 400] * 100
+    table = spark.createDataFrame([(t, 0) for t in rows] + [(f"{PROSE} zounderkite", 1)] * 5, "text string, toxic int")
+    model = toxicity.fit_language_models(table)
+    asked = spark.createDataFrame([(1, "such a zounderkite"), (2, "such a fine day"), (3, None)], "doc_id long, text string")
+    found = by_id(toxicity.score_texts(asked, model))
+    assert found[1]["log_ratio"] > 0.5 and found[2]["log_ratio"] == found[3]["log_ratio"] == 0

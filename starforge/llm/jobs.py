@@ -30,10 +30,10 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, root, "documents"))
 
 
-def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with lines cut out that an earlier document holds, and where they were."""
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with passages cut out that an earlier document holds, and where they were."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_passages(docs).drop("short_repeats")
 
 
 def _held_out(of: int, is_: int) -> Column:

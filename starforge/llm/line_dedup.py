@@ -1,102 +1,157 @@
-"""Remove lines that already occur earlier in the corpus.
-
-Each line is normalised and hashed; digests are grouped over the whole corpus; the
-occurrence with the smallest document id, and within it the first, stays, and every
-later one is cut out.  The offsets of what was removed, in the original text, are
-kept beside the shortened text.
+"""Remove passages that already occur earlier in the corpus.
+
+Lines and sentences are too coarse to find a copied passage: copies have other line breaks and
+begin in the middle of a sentence.  So texts are cut into short paragraphs of their own, after
+punctuation and after about every eighth word, chosen by the word itself; two texts that share a
+passage share its cuts.  Each unit, at least ``UNIT_WORDS`` words from one cut on, is normalised and
+hashed; digests are grouped over the whole corpus; the occurrence with the smallest document id, and
+within it the first, stays.  Neighbouring repeated units form a passage, and passages that are long
+enough are cut out.  Their offsets in the original text are kept beside the shortened text.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import materialize
+
+UNIT_WORDS = 8
+CUT_EVERY = 8
+# Thai to Tibetan, Myanmar, Khmer, kana and Han are written without spaces: each character is a word.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+# Words with the white space around them; together they are the whole text.
+WORDS = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*")
+STOPS = tuple(".,;:!?\u3002\uff0c\u3001\uff01\uff1f")
+SPANS = "array<struct<start:int,end:int,kept_in:{}>>"
+
+
+class _Words(dict):
+    """Each word without case and white space, and whether a cut follows it."""
 
-def line_units(text: str | None, min_words: int) -> list[tuple[int, int, int, int, bool]]:
-    """Start, end, 128-bit digest (two longs) and "seen before in this text" of each long enough line.
+    def __missing__(self, raw: str) -> tuple[str, bool]:
+        word = raw.strip().lower()
+        self[raw] = found = word, word.endswith(STOPS) or zlib.crc32(word.encode()) % CUT_EVERY == 0
+        return found
 
-    Case and white space don't count.
+
+def text_units(text: str | None, known: _Words) -> list[tuple[int, int, int]]:
+    """Start, end and 64-bit digest of every unit of a text; units overlap.
+
+    The last one reaches back to have ``UNIT_WORDS`` words; a shorter text has no unit.
     """
-    units, seen, start = [], set(), 0
-    for line in (text or "").split("\n"):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-            high, low = (int.from_bytes(digest[i:i + 8], "big", signed=True) for i in (0, 8))
-            units.append((start, start + len(line), high, low, digest in seen))
-            seen.add(digest)
-        start += len(line) + 1
+    raw = WORDS.findall(text or "")
+    if len(raw) < UNIT_WORDS:
+        return []
+    at = [0, *accumulate(map(len, raw))]
+    words, ends = zip(*map(known.__getitem__, raw))
+    cuts = [0, *(i for i, end in enumerate(ends, 1) if end)]
+    if cuts[-1] != len(words):
+        cuts.append(len(words))
+    units, last = [], 0
+    for first in cuts:
+        while last < len(cuts) - 1 and cuts[last] - first < UNIT_WORDS:
+            last += 1
+        end = cuts[last]
+        first = min(first, end - UNIT_WORDS)
+        digest = xxhash.xxh3_64_intdigest(" ".join(words[first:end]).encode("utf-8", "replace"))
+        units.append((at[first], at[end], digest - (1 << 63)))
+        if end == len(words) and end - first == UNIT_WORDS:
+            break
     return units
 
 
-def without(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text without the given lines and their line ends."""
-    kept, at = [], 0
-    for start, end in sorted(spans):
-        kept.append(text[at:start])
-        at = end + 1
-    rest = "".join(kept) + text[at:]
-    # A removed last line leaves the line end before it.
-    return rest[:-1] if at > len(text) and rest.endswith("\n") else rest
-
-
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """Every document with its repeated lines cut out.
-
-    ``docs`` needs doc_id and text.  All columns are returned, ``text`` shortened, and
-    ``removed_lines`` is added (in place of a column of that name): start and end of
-    each removed line in the original text, in characters, and the doc_id of the
-    document that keeps it.  Lines under ``min_words`` words are too common to be
-    copies and stay.  Null and empty texts stay as they are; a text can become empty.
-    Rows without an id rank last.  Rows that share a doc_id, or have none, are told apart
-    by their text; only repeats of both count as one document and all keep their text.
-    An empty table gives an empty result.
-
-    Counts per line are combined before the shuffle, so a line found in a third of all
-    documents is no burden; the join that marks its occurrences carries only ids and
-    offsets, and adaptive execution splits the partition of such a line.
+def passages(units: list[dict]) -> list[tuple[int, int, object]]:
+    """Start, end and keeper of every run of touching or overlapping units."""
+    runs: list[list] = []
+    for unit in sorted(units, key=lambda u: (u["start"], u["end"])):
+        if runs and unit["start"] <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], unit["end"])
+        else:
+            runs.append([unit["start"], unit["end"], unit["kept_in"]])
+    return [tuple(r) for r in runs]
+
+
+def without(text: str, spans: list[tuple]) -> str:
+    """The text without the given spans, which are in order and apart."""
+    starts, ends = [s[0] for s in spans], [s[1] for s in spans]
+    return "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
+    """Every document with the passages cut out that occur earlier.
+
+    ``docs`` needs doc_id and text.  All columns are returned, ``text`` shortened, and two are added
+    (in place of columns of these names), null where there is nothing to list: ``removed_passages``
+    has the start and end of each passage cut out, in characters of the original text, and the
+    doc_id of the document that keeps its beginning; ``short_repeats`` lists in the same way
+    the repeated stretches under ``min_words`` words, which stay in the text.  With ``min_words=1``
+    they go as well.
+
+    Case and white space don't count.  Null and empty texts stay as they are; a text can become
+    empty.  Rows without an id rank last.  Rows that share a doc_id, or have none, are told apart by
+    their text; only repeats of both count as one document and all keep their text.  An empty table
+    gives an empty result.
+
+    Digests and offsets are stored once.  Occurrences are combined before the shuffle that finds the
+    earliest, and the join that marks the others is fed by two shuffles alone, so adaptive execution
+    splits the partition of a passage that a large share of all documents holds.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Words()
         for batch in batches:
-            rows = [(i, *u) for i, t in enumerate(batch["text"]) for u in line_units(t.as_py(), min_words)]
-            index, *columns = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c].take(pa.array(index, pa.int32())) for c in ("row_id", "row_hash")),
-                 *(pa.array(c, kind) for c, kind in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int64(),
-                                                                  pa.bool_())))],
-                ["row_id", "row_hash", "start", "end", "high", "low", "again"])
+            for first in range(0, len(batch), 256):
+                own = batch.slice(first, 256)
+                rows = [(i, *u) for i, t in enumerate(own["text"]) for u in text_units(t.as_py(), known)]
+                index, *columns = zip(*rows) if rows else [()] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [*(own[c].take(pa.array(index, pa.int32())) for c in ("row_id", "row_hash")),
+                     *(pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int64())))],
+                    ["row_id", "row_hash", "start", "end", "digest"])
+                if len(known) > 200_000:
+                    known.clear()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     # The text's hash tells apart rows that share an id, whose offsets differ.
-    row = [F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash")]
-    found = docs.select(*row, "text").mapInArrow(
-        units, f"row_id {kind}, row_hash long, start int, end int, high long, low long, again boolean")
-    repeated = (found.groupBy("high", "low")
-                .agg(F.min(F.struct(F.col("row_id").isNull().alias("no_id"), F.col("row_id").alias("kept_in"),
-                                    F.col("row_hash").alias("kept_hash"))).alias("kept"),
-                     F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("high", "low", "kept.kept_in", "kept.kept_hash"))
-    removed = (found.join(repeated, ["high", "low"])
-               .where(F.col("again") | ~F.col("row_id").eqNullSafe(F.col("kept_in"))
-                      | (F.col("row_hash") != F.col("kept_hash")))
-               .groupBy("row_id", "row_hash")
-               .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("kept_in").alias("kept_in"))))
-                    .alias("removed_lines")))
-    rest = [c for c in docs.columns if c != "removed_lines"]
+    found = materialize(
+        docs.select(F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"), "text")
+        .mapInArrow(units, f"row_id {kind}, row_hash long, start int, end int, digest long"), "passage-units")
+    place = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_hash", "start")
+    repeated = materialize(
+        found.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("digest", "kept"), "repeated-units")
+    later = (found.join(repeated, "digest").where(place != F.col("kept"))
+             .groupBy("row_id", "row_hash")
+             .agg(F.collect_set(F.struct("start", "end", F.col("kept.row_id").alias("kept_in"))).alias("removed_passages")))
+    rest = [c for c in docs.columns if c not in ("removed_passages", "short_repeats")]
     left = docs.select(*rest).withColumn("__hash", F.xxhash64("text"))
-    joined = left.join(removed, left["doc_id"].eqNullSafe(removed["row_id"])
-                       & (left["__hash"] == removed["row_hash"]), "left").select(*rest, "removed_lines")
+    joined = (left.join(later, left["doc_id"].eqNullSafe(later["row_id"]) & (left["__hash"] == later["row_hash"]), "left")
+              .select(*rest, "removed_passages", F.lit(None).cast(SPANS.format(kind)).alias("short_repeats")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = [t.as_py() if not spans.is_valid else
-                     without(t.as_py(), [(s["start"], s["end"]) for s in spans.as_py()])
-                     for t, spans in zip(batch["text"], batch["removed_lines"])]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            texts, cuts, short = batch["text"].to_pylist(), [], []
+            for i, marked in enumerate(batch["removed_passages"]):
+                runs = passages(marked.as_py() or [])
+                size = [len(WORDS.findall(texts[i][start:end])) for start, end, _ in runs]
+                cuts.append([r for r, n in zip(runs, size) if n >= min_words] or None)
+                short.append([r for r, n in zip(runs, size) if n < min_words] or None)
+                if cuts[-1]:
+                    texts[i] = without(texts[i], cuts[-1])
+            for name, values in (("text", texts), ("removed_passages", cuts), ("short_repeats", short)):
+                at = batch.schema.get_field_index(name)
+                if name != "text":
+                    names = ("start", "end", "kept_in")
+                    values = [v and [dict(zip(names, span)) for span in v] for v in values]
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+            yield batch
 
     return joined.mapInArrow(cut, joined.schema)

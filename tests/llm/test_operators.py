@@ -108,9 +108,10 @@ def test_one_row_of_every_group_stays_with_or_without_an_id(spark):
     assert sorted(kept, key=str) == sorted([(4, PROSE), (None, other), (4, third)], key=str)
 
 
-def test_a_line_stays_once_among_documents_without_an_id(spark):
+def test_a_passage_stays_once_among_documents_without_an_id(spark):
     rows = [(None, f"{PROSE}\nnumber {i}") for i in range(3)] + [(7, "one"), (7, "two")]
-    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = line_dedup.drop_repeated_passages(table, min_words=10).collect()
     assert sum(PROSE in r["text"] for r in found) == 1 and len(found) == 5
 
 
@@ -120,13 +121,36 @@ def test_components_of_a_long_chain(spark):
     assert set(found.values()) == {0, 500} and len(found) == 203
 
 
-def test_repeated_lines_go_and_offsets_point_at_them(spark, docs, empty):
-    assert line_dedup.drop_repeated_lines(empty).count() == 0
-    out = by_id(line_dedup.drop_repeated_lines(docs))
-    assert out[0]["text"] == PROSE and out[1]["text"] == "" and out[3]["text"] is None
-    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert out[8]["removed_lines"] and all(
-        texts[8][s["start"]:s["end"]] == PROSE and s["kept_in"] == 0 for s in out[8]["removed_lines"])
+def test_repeated_passages_of_odd_documents(docs, empty):
+    assert line_dedup.drop_repeated_passages(empty).count() == 0
+    out = by_id(line_dedup.drop_repeated_passages(docs.withColumn("removed_passages", F.lit(1)), min_words=10))
+    assert out[0]["text"] == PROSE and out[1]["text"] == "" and out[3]["text"] is None and out[4]["text"] == ""
+    assert len(out[8]["text"]) < 1.5 * len(PROSE) and out[8]["removed_passages"][0]["kept_in"] == 0
+    short = by_id(line_dedup.drop_repeated_passages(docs))[1]
+    assert (short["text"], short["removed_passages"]) == (PROSE, None)
+    assert [tuple(s) for s in short["short_repeats"]] == [(0, len(PROSE), 0)]
+
+
+def test_copied_passages_go_whatever_their_line_breaks(spark):
+    rng = random.Random(8)
+    plain = lambda text: " ".join(text.lower().split())
+    prose = lambda n: [rng.choice("abcdefgh") + str(rng.randrange(5000)) + rng.choice(("", "", "", "", ",", ".")) for _ in range(n)]
+    wrap = lambda found: "".join(w + rng.choice((" ", " ", " ", "\n", "  ")) for w in found)
+    shared = prose(90)
+    texts = [wrap(prose(60)) + wrap(shared) + wrap(prose(40))]
+    texts += [wrap(prose(rng.randrange(50))) + wrap(w.upper() for w in shared[15:]) + wrap(prose(30)) for _ in range(40)]
+    texts += [wrap(prose(80)) for _ in range(40)]
+    texts += ["".join(chr(0x4e00 + rng.randrange(3000)) for _ in range(60)) * 2]
+    out = by_id(line_dedup.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        spans = out[i]["removed_passages"] or []
+        assert bool(spans) == (1 <= i <= 40 or i == 81)
+        assert out[i]["text"] == line_dedup.without(text, spans)
+        # What goes occurs before, and of 75 copied words only a few at the edges stay.
+        before = " ".join(map(plain, texts[:i])) if i < 81 else text[:60]
+        assert all(plain(text[s["start"]:s["end"]])[:60] in before for s in spans)
+        if 1 <= i <= 40:
+            assert sum(len(text[s["start"]:s["end"]].split()) for s in spans) > 50
 
 
 def test_encoding_equals_the_library_and_decodes_back(docs, empty):

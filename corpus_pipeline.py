@@ -4,7 +4,7 @@ Five stages, each written to storage before the next one reads it:
 
 1. language: drop documents in no known language; fill in missing language labels.
 2. near duplicates: keep one document of every group.
-3. repeated lines: cut out lines that an earlier document holds; drop emptied documents.
+3. repeated passages: cut out passages that an earlier document holds; drop emptied documents.
 4. mixture: repeat smaller sources within a limit until sources are balanced.
 5. tokens: encode every document and check that it decodes to its text.
 
@@ -36,10 +36,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return simhash.keep_first(docs).select(*docs.columns)
 
 
-def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that earlier ones hold; n_chars follows the text."""
-    cut = line_dedup.drop_repeated_lines(docs)
-    kept = cut.where(F.col("removed_lines").isNull() | (F.trim("text") != ""))
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold; n_chars follows the text."""
+    cut = line_dedup.drop_repeated_passages(docs)
+    kept = cut.where(F.col("removed_passages").isNull() | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -56,7 +56,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", known_languages),
     ("near_duplicates", without_near_duplicates),
-    ("repeated_lines", without_repeated_lines),
+    ("repeated_passages", without_repeated_passages),
     ("mixture", balanced_sources),
     ("tokens", tokens),
 ]

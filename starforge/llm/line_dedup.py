@@ -2,10 +2,10 @@
 
 Lines and sentences are too coarse to find a copied passage: copies have other line breaks and
 begin in the middle of a sentence.  So texts are cut into short paragraphs of their own, after
-punctuation and after about every eighth word, chosen by the word itself; two texts that share a
-passage share its cuts.  Each unit, at least ``UNIT_WORDS`` words from one cut on, is normalised and
-hashed; digests are grouped over the whole corpus; the occurrence with the smallest document id, and
-within it the first, stays.  Neighbouring repeated units form a passage, and passages that are long
+about every sixth word, chosen by the word itself; two texts that share a passage share its cuts.
+Each unit, at least ``UNIT_WORDS`` words from one cut on, is normalised and hashed; digests are
+grouped over the whole corpus; the occurrence with the smallest document id, and within it the
+first, stays.  Neighbouring repeated units form a passage, and passages that are long
 enough are cut out.  Their offsets in the original text are kept beside the shortened text.
 """
 
@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from starforge.session import materialize
 
 UNIT_WORDS = 8
-CUT_EVERY = 8
+CUT_EVERY = 6
 # Thai to Tibetan, Myanmar, Khmer, kana and Han are written without spaces: each character is a word.
 UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
 # Words with the white space around them; together they are the whole text.
 WORDS = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*")
-STOPS = tuple(".,;:!?\u3002\uff0c\u3001\uff01\uff1f")
 SPANS = "array<struct<start:int,end:int,kept_in:{}>>"
 
 
@@ -38,12 +37,12 @@ class _Words(dict):
 
     def __missing__(self, raw: str) -> tuple[str, bool]:
         word = raw.strip().lower()
-        self[raw] = found = word, word.endswith(STOPS) or zlib.crc32(word.encode()) % CUT_EVERY == 0
+        self[raw] = found = word, zlib.crc32(word.encode()) % CUT_EVERY == 0
         return found
 
 
 def text_units(text: str | None, known: _Words) -> list[tuple[int, int, int]]:
-    """Start, end and 64-bit digest of every unit of a text; units overlap.
+    """Start, length and 64-bit digest of every unit of a text; units overlap.
 
     The last one reaches back to have ``UNIT_WORDS`` words; a shorter text has no unit.
     """
@@ -62,7 +61,7 @@ def text_units(text: str | None, known: _Words) -> list[tuple[int, int, int]]:
         end = cuts[last]
         first = min(first, end - UNIT_WORDS)
         digest = xxhash.xxh3_64_intdigest(" ".join(words[first:end]).encode("utf-8", "replace"))
-        units.append((at[first], at[end], digest - (1 << 63)))
+        units.append((at[first], at[end] - at[first], digest - (1 << 63)))
         if end == len(words) and end - first == UNIT_WORDS:
             break
     return units
@@ -116,21 +115,22 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(own[c].take(pa.array(index, pa.int32())) for c in ("row_id", "row_hash")),
                      *(pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int64())))],
-                    ["row_id", "row_hash", "start", "end", "digest"])
+                    ["row_id", "row_hash", "start", "length", "digest"])
                 if len(known) > 200_000:
                     known.clear()
 
     # The text's hash tells apart rows that share an id, whose offsets differ.
     found = materialize(
         docs.select(F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"), "text")
-        .mapInArrow(units, f"row_id {kind}, row_hash long, start int, end int, digest long"), "passage-units")
+        .mapInArrow(units, f"row_id {kind}, row_hash long, start int, length int, digest long"), "passage-units")
     place = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "row_hash", "start")
     repeated = materialize(
         found.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("digest", "kept"), "repeated-units")
     later = (found.join(repeated, "digest").where(place != F.col("kept"))
              .groupBy("row_id", "row_hash")
-             .agg(F.collect_set(F.struct("start", "end", F.col("kept.row_id").alias("kept_in"))).alias("removed_passages")))
+             .agg(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"),
+                                         F.col("kept.row_id").alias("kept_in"))).alias("removed_passages")))
     rest = [c for c in docs.columns if c not in ("removed_passages", "short_repeats")]
     left = docs.select(*rest).withColumn("__hash", F.xxhash64("text"))
     joined = (left.join(later, left["doc_id"].eqNullSafe(later["row_id"]) & (left["__hash"] == later["row_hash"]), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    bpe, language, line_dedup, mixing, neighbours, quality_model, quality_rules, simhash, token_files,
+    bpe, language, line_dedup, manifest, mixing, neighbours, quality_model, quality_rules, simhash, token_files,
     toxicity)
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
@@ -100,3 +100,19 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every 20th one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, tried on a copy in which half of them lost their line ends.
+
+    Every document's row is proved against the root; those whose text changed in the copy fail.
+    """
+    docs = read_table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.hash_fields(*fields, "text").alias("leaf"),
+                         manifest.hash_fields(*fields, found).alias("found"))
+    proved = manifest.build_manifest(leaves).withColumn("folded_root", manifest.fold("found"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.witness_hash().alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

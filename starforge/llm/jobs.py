@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    bpe, language, line_dedup, manifest, mixing, neighbours, quality_model, quality_rules, simhash, token_files,
-    toxicity)
+    bpe, clusters, language, line_dedup, manifest, mixing, neighbours, quality_model, quality_rules, simhash,
+    token_files, toxicity)
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
 
@@ -116,3 +116,10 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     proved = manifest.build_manifest(leaves).withColumn("folded_root", manifest.fold("found"))
     return proved.select("doc_id", "leaf", "subroot", "root", manifest.witness_hash().alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every 64-component vector, with exact distances and a digest of the centroid."""
+    found = clusters.cluster(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))

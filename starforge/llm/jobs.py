@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    bpe, clusters, language, line_dedup, manifest, mixing, neighbours, quality_model, quality_rules, simhash,
-    token_files, toxicity)
+    bpe, clusters, language, line_dedup, manifest, mixing, neighbours, quality_model, quality_rules, secret_scan,
+    simhash, token_files, toxicity)
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
 
@@ -123,3 +123,13 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     found = clusters.cluster(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
     centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and where all of them are."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(of_kind, secret_scan.PATTERNS), F.sha2(written(known), 256).alias("base_sha256"),
+                        written("secrets").alias("spans"))

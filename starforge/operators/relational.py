@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from starforge.functions.columns import is_missing, try_cast
+from starforge.operators.profile import dedup_by_key
 
 # Broadcast a lookup only when it holds at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -131,6 +132,21 @@ def stored_side(df: DataFrame, name: str, max_bytes: int = BROADCAST_MAX_BYTES)
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
+def dedup_few_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """``dedup_by_key`` for tables in which few keys occur twice: the same rows survive.
+
+    Only the keys are shuffled to find the repeated ones; whole rows are compared for these alone.
+    All other rows stay where they lie, so a later step reads only the columns it uses.
+    Keys must not be NULL.  The repeated keys are stored, so Spark knows their size when it chooses
+    the join.
+    """
+    from starforge.session import materialize
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    repeated = materialize(counted.select(*keys), "repeated-keys")
+    copies = dedup_by_key(df.join(repeated, list(keys), "left_semi"), keys, order)
+    return df.join(repeated, list(keys), "left_anti").select(*df.columns).unionByName(copies)
+
+
 def join_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each song with its artist's name (inner join on ``artist_id``)."""
     return songs.join(artists.select("artist_id", "name"), "artist_id")

@@ -31,6 +31,7 @@ from starforge.operators.quality import (
 )
 from starforge.operators.relational import (
     attach_surrogate,
+    dedup_few_copies,
     drop_incomplete,
     drop_missing_keys,
     rename_columns,
@@ -62,7 +63,7 @@ def clean_arrivals(records: DataFrame, min_rows: int | None = None,
     if min_rows is not None and rows <= min_rows:
         raise CheckFailed("min_rows", min_rows, rows)
     kept = records.drop(*sparse_columns(records, threshold, (rows, missing)))
-    return dedup_by_key(drop_missing_keys(kept, ["cicid"]), ["cicid"], order)
+    return dedup_few_copies(drop_missing_keys(kept, ["cicid"]), ["cicid"], order)
 
 
 def clean_demographics(demographics: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -73,3 +73,22 @@ def test_row_fact_joins_the_catalog_without_shuffling_plays(spark, data_dir):
     plays_side = plan.split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in plays_side and "play_log" in plays_side
     assert "Exchange hashpartitioning" not in plays_side
+
+
+@pytest.mark.parametrize("column", ["visatype", "arrdate"])
+def test_cleaned_records_are_deduplicated_where_they_lie(spark, data_dir, column):
+    """Unique records: only the columns in use are read, and no record is shuffled."""
+    from starforge.plans import arrivals as plans
+    cleaned = plans.clean_arrivals(spark.read.parquet(str(data_dir / "sf0.01" / "immigration_records.parquet")))
+    plan = _plan(cleaned.select(column))
+    unique = plan.split("Union")[1].split("LeftSemi")[0]
+    assert "LeftAnti" in unique and "hashpartitioning" not in unique.split("LeftAnti")[0]
+    assert f"ReadSchema: struct<cicid:double,{column}:" in unique
+
+
+def test_few_copies_leave_the_same_rows_as_a_full_comparison(spark, data_dir):
+    from starforge.operators import profile, relational
+    raw = spark.read.parquet(str(data_dir / "odd" / "immigration_records.parquet")).where("cicid is not null")
+    few, full = relational.dedup_few_copies(raw, ["cicid"]), profile.dedup_by_key(raw, ["cicid"])
+    assert few.columns == full.columns and few.count() == full.count()
+    assert sorted(map(str, few.collect())) == sorted(map(str, full.collect()))

@@ -16,11 +16,9 @@ from starforge.sinks.versions import read_latest
 from starforge.sinks.writers import load_replace
 from starforge.sources.tables import read_table
 
-# The raw records must exceed this many rows before a load proceeds.  The
-# monthly extracts the star was designed for hold about three million rows
-# and were required to exceed 1,000,000; the default here guards against an
-# empty or truncated extract of any size.
-MIN_ROWS = 100
+# A load proceeds only if the raw records exceed this many rows: the monthly extracts hold about
+# three million, so fewer mean a truncated one.  Pass ``min_rows`` for smaller deliveries.
+MIN_ROWS = 1_000_000
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

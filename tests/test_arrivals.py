@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from starforge.jobs import arrivals as jobs
 from starforge.operators.quality import CheckFailed, enforce
 from starforge.plans import analytics, arrivals
 
@@ -106,10 +108,16 @@ def test_state_rollup_counts_each_city_once(spark):
 
 
 def test_cleaning_reports_sizes_before_and_after(spark, data_dir, scratch):
-    from starforge.jobs import arrivals as jobs
     from starforge.sinks.versions import read_latest
-    cleaned = jobs.clean_arrivals(spark, str(data_dir / "sf0.001"), out=scratch)
+    cleaned = jobs.clean_arrivals(spark, str(data_dir / "sf0.001"), min_rows=100, out=scratch)
     report = read_latest(spark, f"{scratch}/report").first()
     raw = spark.read.parquet(str(data_dir / "sf0.001" / "immigration_records.parquet"))
     assert (report.rows_before, report.columns_before) == (raw.count(), len(raw.columns))
     assert (report.rows_after, report.columns_after) == (cleaned.count(), len(cleaned.columns))
+
+
+def test_a_truncated_delivery_is_refused_by_default(spark, data_dir, scratch):
+    for job in (jobs.clean_arrivals, jobs.arrivals_star_load):
+        with pytest.raises(CheckFailed, match="min_rows"):
+            job(spark, str(data_dir / "sf0.001"), out=scratch)
+    assert not os.listdir(scratch)

@@ -28,6 +28,9 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if _job(p.stem) is not None
 STRICT = {"scheduled_hourly_load", "scheduled_month_backfill", "songplays_after_two_runs",
           "arrivals_star_load"}
 
+# The test tables are far smaller than a real delivery.
+ARGUMENTS = {"clean_arrivals": {"min_rows": 100}, "arrivals_star_load": {"min_rows": 100}}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
@@ -37,9 +40,9 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     sql = (SQL_DIR / f"{name}.sql").read_text()
     if name in STRICT and folder == "odd":
         try:
-            df = _job(name)(spark, str(root))
+            df = _job(name)(spark, str(root), **ARGUMENTS.get(name, {}))
         except CheckFailed:
             return
         assert_same(df, con, sql)
         return
-    assert_same(_job(name)(spark, str(root)), con, sql)
+    assert_same(_job(name)(spark, str(root), **ARGUMENTS.get(name, {})), con, sql)

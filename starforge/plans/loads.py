@@ -10,7 +10,7 @@ removed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,12 +228,15 @@ def load_scheduled(log: DataFrame, catalog: DataFrame, out: str,
         lambda: load_replace(_t(out, "songs"), music.dim_songs_distinct(catalog)),
         lambda: load_replace(_t(out, "artists"), music.dim_artists_distinct(catalog)),
         lambda: load_replace(_t(out, "time"), music.dim_time_fact(fact), schemas.TIME))
-    checks = union_checks(*[
-        null_count_check(fact if table == "songplays" else read_latest(spark, _t(out, table)),
-                         column, f"{table}.{column}")
-        for table, column in SCHEDULED_CHECKS])
-    rows = enforce(checks, strict)
-    return spark.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
+    return scheduled_checks({"songplays": fact, **{
+        table: read_latest(spark, _t(out, table)) for table in ("users", "songs", "artists", "time")}}, strict)
+
+
+def scheduled_checks(star: Mapping[str, DataFrame], strict: bool = True) -> DataFrame:
+    """The five NULL checks of a scheduled star as rows; with ``strict`` the first failure raises."""
+    rows = enforce(union_checks(*[null_count_check(star[table], column, f"{table}.{column}")
+                                  for table, column in SCHEDULED_CHECKS]), strict)
+    return star["songplays"].sparkSession.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
 
 
 def load_arrivals_star(records: DataFrame, ports: DataFrame, demographics: DataFrame,

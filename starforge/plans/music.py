@@ -12,6 +12,8 @@ the raw song-file names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -68,9 +70,9 @@ def stage_events_typed(log: DataFrame, keep_log_file: bool = False) -> DataFrame
     return log.select(*cols)
 
 
-def stage_events_scheduled(log: DataFrame) -> DataFrame:
+def stage_events_scheduled(log: DataFrame, keep_log_file: bool = False) -> DataFrame:
     """The raw log staged with lower-case names and whole-second lengths."""
-    typed = stage_events_typed(log)
+    typed = stage_events_typed(log, keep_log_file)
     return typed.select(*[
         (round_whole("length") if c == "length" else F.col(c)).alias(c.lower())
         for c in typed.columns])
@@ -185,10 +187,13 @@ def dim_time_lake(log: DataFrame) -> DataFrame:
     return dim_time_instants(log, WEEKDAY_SUNDAY_1)
 
 
-def dim_time_fact(songplays: DataFrame) -> DataFrame:
-    """Time dimension, warehouse and scheduled variants: one row per fact row, Sunday = 0."""
+def dim_time_fact(songplays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Time dimension, warehouse and scheduled variants: one row per fact row, Sunday = 0.
+
+    Columns of the fact named in ``keep`` follow.
+    """
     start = F.col("start_time")
-    return songplays.select(start, *calendar_parts(start, WEEKDAY_SUNDAY_0))
+    return songplays.select(start, *calendar_parts(start, WEEKDAY_SUNDAY_0), *keep)
 
 
 # ---------------------------------------------------------------- facts
@@ -339,16 +344,18 @@ def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return unique_id(shaped, "songplay_id").select(*FACT_COLUMNS, "year", "month")
 
 
-def songplays_scheduled_staged(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def songplays_scheduled_staged(staged_events: DataFrame, staged_songs: DataFrame,
+                               keep: Sequence[str] = ()) -> DataFrame:
     """Songplays, scheduled variant, from the scheduled staging tables.
 
     Every play is kept; it pairs with each record of equal title, artist name
     and whole-second duration (NULL ids when none).  The id is the MD5 of the
     session and start time, so it repeats across matches and repeated lines.
+    Columns of the events named in ``keep`` follow the fact's own.
     """
     plays = staged_events.where(F.col("page") == "NextSong").select(
         "ts", "sessionid", "userid", "level", "song", "artist", "length", "location",
-        "useragent")
+        "useragent", *keep)
     songs = stored_side(staged_songs.select("title", "artist_name", "duration", "song_id",
                                             "artist_id"), "catalog")
     pairs = join_equal(plays, songs, {"song": "title", "artist": "artist_name",
@@ -358,7 +365,7 @@ def songplays_scheduled_staged(staged_events: DataFrame, staged_songs: DataFrame
         hash_key("sessionid", start).alias("songplay_id"), start.alias("start_time"),
         F.col("userid").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionid").alias("session_id"), "location",
-        F.col("useragent").alias("user_agent"))
+        F.col("useragent").alias("user_agent"), *keep)
 
 
 def songplays_scheduled(log: DataFrame, catalog: DataFrame) -> DataFrame:

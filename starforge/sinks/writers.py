@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators.relational import conform
@@ -38,6 +39,19 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
     return path
 
 
+def replace_partition(df: DataFrame, table_dir: str, partition: Mapping[str, int]) -> str:
+    """Replace one partition of a partitioned table by ``df``, which lacks the partition columns.
+
+    The new version holds this partition alone and supersedes only it (see
+    ``read_newest_partitions``); without rows the partition becomes empty.
+    """
+    path = write_partitioned(df.withColumns({c: F.lit(v) for c, v in partition.items()}), table_dir, list(partition))
+    # A partitioned write of no rows makes no folder, and the old partition would stay current.
+    if df.isEmpty():
+        df.write.parquet("/".join([path, *(f"{c}={v}" for c, v in partition.items())]))
+    return path
+
+
 def write_csv_quoted(df: DataFrame, out_dir: str) -> str:
     """CSV with a header line and every field quoted; returns the written folder."""
     path = new_child(out_dir, SNAPSHOT)

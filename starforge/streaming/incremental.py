@@ -26,7 +26,7 @@ from starforge.sinks.versions import (
     read_latest,
     write_batch_once,
 )
-from starforge.sinks.writers import write_partitioned
+from starforge.sinks.writers import replace_partition, write_partitioned
 from starforge.sources.files import path_below_parent
 
 # Raw log lines plus the file each one arrived in (a ``log_file=...`` folder
@@ -179,10 +179,4 @@ def backfill_period(log: DataFrame, target_dir: str, year: int, month: int,
     """
     of_year, of_month = month_of_folder(prefix=prefix)
     staged = music.stage_events_typed(log.where((of_year == year) & (of_month == month)), keep_log_file=True)
-    path = write_partitioned(
-        staged.select(*staged.columns, F.lit(year).alias("year"), F.lit(month).alias("month")),
-        target_dir, ["year", "month"])
-    # A partitioned write of no rows makes no folder, and the old month would stay current.
-    if staged.isEmpty():
-        staged.write.parquet(f"{path}/year={year}/month={month}")
-    return path
+    return replace_partition(staged, target_dir, {"year": year, "month": month})

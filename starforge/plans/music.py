@@ -54,8 +54,11 @@ def user_id(df: DataFrame, name: str = "userId") -> Column:
 
 # ---------------------------------------------------------------- staging
 
-def stage_events_typed(log: DataFrame, keep_log_file: bool = False) -> DataFrame:
-    """The raw log with typed columns under the source's own names, one row per line."""
+def stage_events_typed(log: DataFrame, keep_log_file: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw log with typed columns under the source's own names, one row per line.
+
+    Columns of the log named in ``keep`` follow.
+    """
     cols = [
         F.col("artist"), F.col("auth"), F.col("firstName"), F.col("gender"),
         try_cast("itemInSession", "int").alias("itemInSession"), F.col("lastName"),
@@ -67,7 +70,7 @@ def stage_events_typed(log: DataFrame, keep_log_file: bool = False) -> DataFrame
     ]
     if keep_log_file:
         cols = [F.col("log_file")] + cols
-    return log.select(*cols)
+    return log.select(*cols, *keep)
 
 
 def stage_events_scheduled(log: DataFrame, keep_log_file: bool = False) -> DataFrame:

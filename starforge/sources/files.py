@@ -90,12 +90,14 @@ def month_folder_filter(column: str, prefix: str, year: int, month: int):
 
 
 def scan_csv_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV file in a folder as text columns, skipping each header line.
+    """Every CSV file in a folder, at any depth, as text columns, skipping each header line.
 
     As with a plain CSV reader every field is text: an empty field is the
-    empty string, never NULL.
+    empty string, never NULL.  A quoted field may hold commas, quotes and line breaks, so
+    each file is read by one task.
     """
-    raw = (spark.read.option("header", "true").option("escape", '"')
+    raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
            .option("inferSchema", "false").option("encoding", "UTF-8").csv(path))
     return raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
 

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Signs such as superscripts, fractions and Roman numerals count as word characters, but aren't letters.
+NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMERALS}]+")
 MERGE_AT = 2_000_000
 
 

@@ -144,15 +144,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
 
     Both tables need vec_id (long) and embedding.  Nearness is the inner product in double
     precision; ties go to the smaller vec_id; a query is never its own neighbour.  Vectors that
-    are null, zero or hold a null or non-finite component take no part.  With fewer candidates
+    are null, zero or hold a null or non-finite component take no part, nor do those without an id
+    or of another length than most.  With fewer candidates
     all are returned; an empty table gives an empty result.  Repeated rows of one vec_id count
     as one.
 
     Every vector is indexed.  Partitions are dealt to blocks of about ``BLOCK`` vectors by a hash
     of the id, so one that holds a large share of all vectors is searched by many tasks.
     """
-    base = vectors.where(usable()).select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    asked = queries.where(usable()).select("vec_id", "embedding").dropDuplicates(["vec_id"])
+    known = usable() & F.col("vec_id").isNotNull()
+    sizes = vectors.where(known).groupBy(F.size("embedding").alias("size")).count()
+    common = sizes.orderBy(F.desc("count"), "size").first()
+    known = known & (F.size("embedding") == (common["size"] if common else 0))
+    base = vectors.where(known).select("vec_id", "embedding").dropDuplicates(["vec_id"])
+    asked = queries.where(known).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     router = learn_router(base, sample, partitions)
     parts = router.shape[1]
     blocks = max(1, -(-base.count() // (parts * BLOCK)))

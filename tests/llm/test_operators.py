@@ -75,6 +75,7 @@ def test_language_profiles_tell_languages_apart(spark, docs, empty):
     profiles = language.learn_profiles(spark.createDataFrame(rows, SCHEMA))
     assert language.nearest_language("an old dog and a fox", profiles)[0] == "en"
     assert language.nearest_language("die alte eule und der hund", profiles)[0] == "de"
+    assert language.nearest_language("\u00b2\u00bd \u2167 3", profiles) == ("und", 0.0)
     found = by_id(language.identify_language(docs, profiles))
     assert [found[i]["lang_pred"] for i in (3, 4, 5, 7)] == ["und"] * 4
     assert language.identify_language(empty, language.learn_profiles(empty)).count() == 0
@@ -203,7 +204,8 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     random = np.random.default_rng(4)
     rows = [(i, random.normal(size=8).tolist()) for i in range(300)]
     rows[5] = (5, rows[4][1])
-    table = spark.createDataFrame([*rows, (900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), rows[0]],
+    table = spark.createDataFrame([*rows, (900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), rows[0],
+                                   (None, [1.0] * 8), (920, [1.0] * 5)],
                                   "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5).collect()
     x = np.array([v for _, v in rows])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators import profile
 from starforge.operators.quality import enforce
 from starforge.operators.relational import rename_columns
-from starforge.plans import analytics, loads
+from starforge.plans import analytics, loads, summaries
 from starforge.plans import arrivals as arr
 from starforge.session import materialize, scratch_dir, use_utc
 from starforge.sinks.versions import read_latest
@@ -242,3 +242,10 @@ def arrivals_by_visa_month(spark: SparkSession, root: str) -> DataFrame:
 def stays_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
     """Length of stay and overstays per visa type."""
     return analytics.stays_by_visa_type(_records(spark, root))
+
+
+def arrivals_distinct_to_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Approximate distinct values of every arrival column up to each month, from stored monthly summaries."""
+    target = out or scratch_dir(spark, "arrival-summaries")
+    summaries.summarise_months(_records(spark, root), target, "i94yr", "i94mon")
+    return summaries.distinct_to_date(spark, target)

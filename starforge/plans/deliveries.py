@@ -45,12 +45,15 @@ def deliver_arrivals(records: DataFrame, out: str, threshold: float = 0.7) -> No
 
     A month delivered again replaces itself.  A record id found in several months belongs to the
     earliest, so months have to come in order: stored months later than a delivered one must be
-    delivered with it, or the delivery is refused.  A delivery without records changes nothing.
+    delivered with it, or the delivery is refused.  So is one with a record that lacks its year or
+    month.  A delivery without records changes nothing.
     """
     spark = records.sparkSession
     months = {(r[0], r[1]) for r in records.select("i94yr", "i94mon").distinct().collect()}
     if not months:
         return
+    if any(part is None or part != part for month in months for part in month):
+        raise ValueError("some records have no year or month (i94yr, i94mon)")
     cleaned = arr.clean_arrivals(records, threshold=threshold, order=["i94yr", "i94mon"])
     if committed(spark, f"{out}/fact_arrivals", SNAPSHOT):
         stored, first = read_fact(spark, out), min(months)

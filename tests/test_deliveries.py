@@ -27,4 +27,7 @@ def test_a_delivery_replaces_its_months_and_keeps_ids(spark, scratch):
 
     with pytest.raises(ValueError, match="later months"):
         deliver(*march)
+    for missing in (None, float("nan")):
+        with pytest.raises(ValueError, match="no year or month"):
+            deliver(*april, (9.0, 2016.0, missing, "B1", 20547.0))
     assert deliver(april[0]) == {(2016, 3): (2, 0)}  # nothing of April is left

@@ -7,7 +7,7 @@ come back to the driver.  With ``strict`` a failure raises ``ValueError``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +122,37 @@ def _cardinality(fact: DataFrame, column: str, dim: DataFrame, name: str, rule:
     return both.select(F.lit(name).alias("check"), "expected", "actual", passed.alias("passed"))
 
 
+def check_tables(tables: Mapping[str, DataFrame], nulls: Mapping[str, tuple[str, str]],
+                 cardinality: Mapping[str, tuple[str, str, str, str]]) -> DataFrame:
+    """Many checks over several tables, each table read once, as check rows.
+
+    ``nulls`` names (table, column) pairs that may not hold a NULL.  ``cardinality`` names
+    (table, column, rule, dimension): the column's distinct values, NULL as one, must be ``equal`` to the
+    dimension's distinct rows or ``at_most`` as many.
+    """
+    measures: dict[str, dict[str, Column]] = {}
+
+    def measure(table: str, name: str, value: Column) -> Column:
+        measures.setdefault(table, {})[f"{table}.{name}"] = value.cast("long")
+        return F.col(f"`{table}.{name}`")
+
+    rows = [(name, F.lit(0).cast("long"), measure(table, f"{column}:nulls", F.count_if(F.col(column).isNull())), "equal")
+            for name, (table, column) in nulls.items()]
+    rows += [(name, measure(dim, "rows", count_distinct_values(tables[dim], tables[dim].columns)),
+              measure(table, f"{column}:values", count_distinct_values(tables[table], [column])), rule)
+             for name, (table, column, rule, dim) in cardinality.items()]
+    counted = reduce(lambda a, b: a.unionByName(b), (
+        tables[t].agg(*(v.alias(m) for m, v in found.items())).select(F.inline(F.array(*(
+            F.struct(F.lit(m).alias("measure"), F.col(f"`{m}`").alias("value")) for m in found))))
+        for t, found in measures.items()))
+    one = counted.agg(*(F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m)
+                        for found in measures.values() for m in found))
+    return one.select(F.inline(F.array(*(F.struct(
+        F.lit(name).alias("check"), expected.alias("expected"), actual.alias("actual"),
+        (actual == expected if rule == "equal" else actual <= expected).alias("passed"))
+        for name, expected, actual, rule in rows))))
+
+
 def union_checks(*checks: DataFrame) -> DataFrame:
     """All check rows as one DataFrame (one job when collected)."""
     return reduce(lambda a, b: a.unionByName(b), checks)

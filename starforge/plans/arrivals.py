@@ -23,11 +23,8 @@ from starforge.operators.profile import (
 )
 from starforge.operators.quality import (
     CheckFailed,
-    check_cardinality_covered,
-    check_cardinality_equal,
-    null_count_check,
+    check_tables,
     orphan_counts,
-    union_checks,
 )
 from starforge.operators.relational import (
     attach_surrogate,
@@ -140,16 +137,14 @@ def dim_demographics(cleaned: DataFrame) -> DataFrame:
 def arrivals_quality_checks(fact: DataFrame, port: DataFrame, date: DataFrame,
                             visa: DataFrame, demographics: DataFrame) -> DataFrame:
     """The eight checks of the arrivals star, as one DataFrame of check rows."""
-    return union_checks(
-        null_count_check(fact, "id", "fact_id_null"),
-        null_count_check(port, "port_code", "port_code_null"),
-        null_count_check(date, "arr_date", "arr_date_null"),
-        null_count_check(visa, "visa_type", "visa_type_null"),
-        check_cardinality_equal(fact, "arr_date", date, "arr_date_cardinality"),
-        check_cardinality_equal(fact, "visa_type_id", visa, "visa_type_cardinality"),
-        null_count_check(demographics, "state_code", "state_code_null"),
-        check_cardinality_covered(fact, "state", demographics, "state_coverage"),
-    )
+    return check_tables(
+        {"fact": fact, "port": port, "date": date, "visa": visa, "demographics": demographics},
+        nulls={"fact_id_null": ("fact", "id"), "port_code_null": ("port", "port_code"),
+               "arr_date_null": ("date", "arr_date"), "visa_type_null": ("visa", "visa_type"),
+               "state_code_null": ("demographics", "state_code")},
+        cardinality={"arr_date_cardinality": ("fact", "arr_date", "equal", "date"),
+                     "visa_type_cardinality": ("fact", "visa_type_id", "equal", "visa"),
+                     "state_coverage": ("fact", "state", "at_most", "demographics")})
 
 
 def arrivals_foreign_keys(fact: DataFrame, demographics: DataFrame, port: DataFrame) -> DataFrame:

@@ -92,3 +92,9 @@ def test_few_copies_leave_the_same_rows_as_a_full_comparison(spark, data_dir):
     few, full = relational.dedup_few_copies(raw, ["cicid"]), profile.dedup_by_key(raw, ["cicid"])
     assert few.columns == full.columns and few.count() == full.count()
     assert sorted(map(str, few.collect())) == sorted(map(str, full.collect()))
+
+
+def test_the_arrivals_checks_read_the_fact_once(spark, data_dir):
+    plan = _plan(arrivals.arrivals_quality_checks(spark, str(data_dir / "sf0.001")))
+    # Of the steps that read the cleaned records, only the fact's checks need the id.
+    assert plan.count("ReadSchema: struct<cicid:double") == 1

@@ -19,9 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# Signs such as superscripts, fractions and Roman numerals count as word characters, but aren't letters.
-NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isnumeric() and not c.isalpha())
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMERALS}]+")
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 MERGE_AT = 2_000_000
 
 
@@ -41,6 +39,9 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     An n-gram is coded as its code points, 21 bits each.
     """
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not letters.replace(" ", "").isalpha():
+        # Superscripts, fractions and Roman numerals count as word characters, but aren't letters.
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
     if not letters:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     one = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)

@@ -89,6 +89,12 @@ SONGPLAYS_HASHED = _schema(
 USERS = _schema(
     "user_id int, first_name string, last_name string, gender string, level string")
 
+# Plays and versions of users lie in one table; each kind of row leaves the other's columns NULL.
+USER_HISTORY = _schema(
+    "user_id int, version int, first_name string, last_name string, gender string, level string, "
+    "ts bigint, session_id bigint, item_in_session bigint, song string, artist string, log_file string, "
+    "valid_from timestamp, valid_to timestamp, plays bigint")
+
 SONGS = _schema(
     "song_id string, title string, artist_id string, year int, duration double")
 

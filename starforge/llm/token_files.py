@@ -1,9 +1,10 @@
 """Compressed token-id files: canonical Huffman codes over the ids of a whole corpus.
 
-A file is a Parquet table with one row per document, in ascending doc_id order: its number of
-ids, their codes as one string of bits, and the bit offset of every 512th id.  Codes are at most
-``LIMIT`` bits long, so one table look-up decodes an id, and each stretch between two offsets is
-decoded by itself.  The code table is the list of code lengths by id; canonical codes follow from it.
+A file is a Parquet table with one row per document, in ascending doc_id order: the number of ids
+before it in the same part, its own number of ids, their codes as one string of bits, and the bit
+offset of every 512th id.  Codes are at most ``LIMIT`` bits long, so one table look-up decodes an
+id, and each stretch between two offsets is decoded by itself.  The code table is the list of code
+lengths by id; canonical codes follow from it.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 import heapq
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -159,6 +162,9 @@ class _KnownPieces(dict):
         word = text.removeprefix(" ")
         if word.isalpha() and max(word) <= LAST_LATIN:
             words = [text.translate(self.letters)]
+        elif text[:1] == "\n" and text[1:] and not text[1].isspace():
+            # A single line break before other text is a word of its own.
+            return self["\n"] + self[text[1:]]
         else:
             parts = pieces(text)
             if len(parts) > 1:
@@ -168,6 +174,12 @@ class _KnownPieces(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _known_pieces(tokenizer_json: str) -> _KnownPieces:
+    """The pieces that a Python worker knows; they stay known to the tasks it runs later."""
+    return _KnownPieces(Tokenizer.from_str(tokenizer_json))
+
+
 def encode_texts(texts: pa.Array, known: _KnownPieces) -> list[bytes]:
     """Ids of every text; each distinct word between spaces is looked up once.
 
@@ -198,7 +210,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, known = array("I", [end_id]).tobytes(), _KnownPieces(Tokenizer.from_str(sent.value))
+        end, known = array("I", [end_id]).tobytes(), _known_pieces(sent.value)
         for batch in batches:
             for first, last in slices(text_buffers(batch["text"])[1], SLICE_BYTES):
                 own = batch.slice(first, last - first)
@@ -245,16 +257,22 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [np.frombuffer(i.as_buffer(), "<u4") for i in batch["ids"]]
             bits, offsets = zip(*(write_bits(i, codes, lengths) for i in ids)) if ids else ((), ())
+            sizes = np.array([len(i) for i in ids], np.int64)
+            ends = before + np.cumsum(sizes)
+            before = int(ends[-1]) if len(ids) else before
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(i) for i in ids], pa.int64()), pa.array(bits, pa.binary()),
-                 pa.array(offsets, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "bits", "offsets"])
-
-    coded = tokens.mapInArrow(run, f"doc_id {kind}, n_tokens long, bits binary, offsets array<long>")
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/documents"))
+                [pa.array(np.full(len(ids), part, np.int32)), batch["doc_id"], pa.array(ends - sizes), pa.array(sizes),
+                 pa.array(bits, pa.binary()), pa.array(offsets, pa.list_(pa.int64()))],
+                ["part", "doc_id", "start", "n_tokens", "bits", "offsets"])
+
+    # Documents are put in order before they are coded: finding the ranges reads the input once more.
+    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+     .mapInArrow(run, f"part int, doc_id {kind}, start long, n_tokens long, bits binary, offsets array<long>")
+     .write.parquet(f"{path}/documents"))
     spark.createDataFrame([(lengths.astype(np.uint8).tobytes(),)], "lengths binary").write.parquet(f"{path}/codes")
 
 
@@ -276,14 +294,10 @@ def read_token_files(spark, path: str) -> DataFrame:
                     ["part", "doc_id", "start", "n_tokens", "ids"])
 
     kind = files.schema["doc_id"].dataType.simpleString()
-    # Parts follow each other in doc_id order: what precedes a document is the earlier parts and
-    # the earlier rows of its own.
+    # Parts follow each other in doc_id order, and a document's start is stored within its part.
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    running = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("doc_id", "n_tokens", "bits")
-                                     .rowsBetween(Window.unboundedPreceding, 0))
-    placed = files.withColumn("start", running - F.col("n_tokens"))
-    decoded = placed.mapInArrow(run, f"part int, doc_id {kind}, start long, n_tokens long, ids binary")
+    decoded = files.mapInArrow(run, f"part int, doc_id {kind}, start long, n_tokens long, ids binary")
     return decoded.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 

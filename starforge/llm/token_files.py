@@ -28,9 +28,10 @@ from starforge.session import scratch_dir
 
 LIMIT = 18
 STRETCH = 512
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 800_000
 SLICE_BYTES = 8 << 20
 LAST_LATIN = "\u024f"
+ENDINGS = frozenset(".,;:!?")
 # A space with white space before it and white space or the end of the text behind it.
 INNER_SPACE = r"[\t-\r \x{85}\pZ] ([\t-\r \x{85}\pZ]|\z)"
 
@@ -151,17 +152,24 @@ class _KnownPieces(dict):
 
     The tokenizer's own two steps, splitting and merging, are called directly, which costs a
     third of a full call for one short piece.  A word of Latin letters needs no splitting.
+    ``kind`` is the array type code of an id.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, kind: str = "I"):
         super().__init__()
+        self.kind = kind
         self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self.letters = _Letters(tokenizer)
+        self.space = " ".translate(self.letters)
 
     def __missing__(self, text: str) -> bytes:
+        if text[-1:] in ENDINGS and text[-2:-1].isalpha():
+            # Letters never go together with the mark behind them.
+            return self[text[:-1]] + self[text[-1]]
         word = text.removeprefix(" ")
         if word.isalpha() and max(word) <= LAST_LATIN:
-            words = [text.translate(self.letters)]
+            # The vocabulary writes ASCII letters as themselves.
+            words = [text.replace(" ", self.space) if text.isascii() else text.translate(self.letters)]
         elif text[:1] == "\n" and text[1:] and not text[1].isspace():
             # A single line break before other text is a word of its own.
             return self["\n"] + self[text[1:]]
@@ -170,14 +178,14 @@ class _KnownPieces(dict):
             if len(parts) > 1:
                 return b"".join(map(self.__getitem__, parts))
             words = [w for w, _ in self.split(text)]
-        self[text] = ids = array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
+        self[text] = ids = array(self.kind, [t.id for w in words for t in self.merge(w)]).tobytes()
         return ids
 
 
 @lru_cache(maxsize=1)
-def _known_pieces(tokenizer_json: str) -> _KnownPieces:
+def _known_pieces(tokenizer_json: str, kind: str) -> _KnownPieces:
     """The pieces that a Python worker knows; they stay known to the tasks it runs later."""
-    return _KnownPieces(Tokenizer.from_str(tokenizer_json))
+    return _KnownPieces(Tokenizer.from_str(tokenizer_json), kind)
 
 
 def encode_texts(texts: pa.Array, known: _KnownPieces) -> list[bytes]:
@@ -205,12 +213,12 @@ def encode_texts(texts: pa.Array, known: _KnownPieces) -> list[bytes]:
     return coded
 
 
-def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian, 32 bits each) of every text, with ``end_id`` behind the last."""
+def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str = "I") -> DataFrame:
+    """doc_id and ids of every text, with ``end_id`` behind the last; ``kind`` is an id's array type code."""
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, known = array("I", [end_id]).tobytes(), _known_pieces(sent.value)
+        end, known = array(kind, [end_id]).tobytes(), _known_pieces(sent.value, kind)
         for batch in batches:
             for first, last in slices(text_buffers(batch["text"])[1], SLICE_BYTES):
                 own = batch.slice(first, last - first)
@@ -219,19 +227,18 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                 if len(known) > KNOWN_PIECES:
                     known.clear()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str = "I") -> np.ndarray:
     """How often each id occurs in the whole table; at most one row per id reaches the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -250,16 +257,18 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     """
     spark = docs.sparkSession
     stored = scratch_dir(spark, "token-ids")
-    tokenize(docs, tokenizer_json, end_id).write.option("compression", "zstd").parquet(stored)
+    # Two bytes an id where the vocabulary allows it.
+    kind = "H" if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+    tokenize(docs, tokenizer_json, end_id, kind).write.option("compression", "zstd").parquet(stored)
     tokens = spark.read.parquet(stored)
-    lengths = code_lengths(count_ids(tokens))
+    lengths = code_lengths(count_ids(tokens, kind))
     codes = canonical_codes(lengths)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(i.as_buffer(), "<u4") for i in batch["ids"]]
+            ids = [np.frombuffer(i.as_buffer(), kind) for i in batch["ids"]]
             bits, offsets = zip(*(write_bits(i, codes, lengths) for i in ids)) if ids else ((), ())
             sizes = np.array([len(i) for i in ids], np.int64)
             ends = before + np.cumsum(sizes)
@@ -271,7 +280,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 
     # Documents are put in order before they are coded: finding the ranges reads the input once more.
     (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(run, f"part int, doc_id {kind}, start long, n_tokens long, bits binary, offsets array<long>")
+     .mapInArrow(run, f"part int, doc_id {id_type}, start long, n_tokens long, bits binary, offsets array<long>")
      .write.parquet(f"{path}/documents"))
     spark.createDataFrame([(lengths.astype(np.uint8).tobytes(),)], "lengths binary").write.parquet(f"{path}/codes")
 

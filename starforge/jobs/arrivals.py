@@ -244,6 +244,11 @@ def stays_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stays_by_visa_type(_records(spark, root))
 
 
+def visitors_present(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors are in each state on each day, to plan for demand."""
+    return analytics.visitors_present(_records(spark, root))
+
+
 def arrivals_distinct_to_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Approximate distinct values of every arrival column up to each month, from stored monthly summaries."""
     target = out or scratch_dir(spark, "arrival-summaries")

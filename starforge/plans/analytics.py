@@ -271,3 +271,30 @@ def stays_by_visa_type(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("arrivals"), F.count(stay).alias("departed"),
                  F.avg(stay).alias("mean_stay_days"),
                  F.count_if(sas_date("depdate") > until).alias("overstays")))
+
+
+def visitors_present(records: DataFrame) -> DataFrame:
+    """Visitors in each state on each day from arrival to departure, both days included.
+
+    Stays without both dates, or that end before they begin, are left out; repeated records are one
+    stay.  Only comings and goings per day are summed, so a long stay costs no more than a short one.
+    """
+    stays = _with_id(records).select(
+        "cicid", F.col("i94addr").alias("state"), sas_date("arrdate").alias("arrived"),
+        sas_date("depdate").alias("departed")).where(F.col("departed") >= F.col("arrived")).distinct()
+    moves = stays.select("state", F.explode(F.array(
+        F.struct(F.col("arrived").alias("day"), F.lit(1).alias("arriving"), F.lit(0).alias("leaving")),
+        F.struct(F.col("departed").alias("day"), F.lit(0).alias("arriving"), F.lit(1).alias("leaving")))).alias("move"))
+    days = moves.groupBy("state", "move.day").agg(
+        F.sum("move.arriving").alias("arriving"), F.sum("move.leaving").alias("leaving"))
+    in_order = Window.partitionBy("state").orderBy("day")
+    staying = F.sum(F.col("arriving") - F.col("leaving")).over(in_order)
+    counted = days.select("*", staying.alias("staying"), F.lead("day").over(in_order).alias("next"))
+    # Days on which nobody comes or goes follow the last day on which someone did.
+    until = F.when(F.col("staying") > 0, F.date_sub("next", 1)).otherwise(F.col("day"))
+    moved = F.col("date") == F.col("day")
+    return (counted.withColumn("date", F.explode(F.sequence("day", until)))
+            .select("state", F.col("date").alias("day"),
+                    (F.col("staying") + F.when(moved, F.col("leaving")).otherwise(0)).alias("present"),
+                    F.when(moved, F.col("arriving")).otherwise(0).alias("arriving"),
+                    F.when(moved, F.col("leaving")).otherwise(0).alias("leaving")))

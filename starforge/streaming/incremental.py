@@ -12,20 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.operators.keys import sequence_key
 from starforge.operators.relational import stored_side
 from starforge.plans import music
-from starforge.schemas import RAW_LOG, SONGPLAYS
-from starforge.sinks.versions import (
-    SNAPSHOT,
-    new_child,
-    new_stamp,
-    read_attempts,
-    read_latest,
-    write_batch_once,
-)
+from starforge.schemas import RAW_LOG, SONGPLAYS, USERS
+from starforge.sinks.versions import read_attempts, write_batch_once
 from starforge.sinks.writers import replace_partition, write_partitioned
 from starforge.sources.files import path_below_parent
 
@@ -126,8 +119,9 @@ def stream_users(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
     A streaming aggregate holds, per user, the earliest play's name and
     gender and the latest play's level, ordered by (ts, sessionId,
     itemInSession) rather than by arrival, so a late file never overwrites a
-    newer level.  Its state lives in the checkpoint; after each batch the
-    complete users table is written as a new snapshot.
+    newer level.  Its state lives in the checkpoint; each batch writes only the
+    users that it changed, once even when it is replayed.  A new checkpoint needs a
+    new target.
     """
     plays = music.filter_plays(read_log_stream(spark, source_dir, max_files_per_trigger))
     keyed = plays.withColumn("user_id", music.user_id(plays)).where(F.col("user_id").isNotNull())
@@ -140,16 +134,18 @@ def stream_users(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
         users = batch.select("user_id", F.col("f.firstName").alias("first_name"),
                              F.col("f.lastName").alias("last_name"),
                              F.col("f.gender").alias("gender"), F.col("l.level").alias("level"))
-        users.write.parquet(new_child(target_dir, SNAPSHOT, f"{batch_id:012d}-{new_stamp()}"))
+        write_batch_once(users.withColumn("batch_id", F.lit(batch_id).cast("long")), target_dir, batch_id)
 
-    writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
 def read_stream_users(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The newest users snapshot written by ``stream_users``."""
-    return read_latest(spark, target_dir)
+    """Every user as the last batch that changed them wrote them."""
+    written = read_attempts(spark, target_dir, StructType([*USERS.fields, StructField("batch_id", LongType())]))
+    newest = written.groupBy("user_id").agg(F.max(F.struct("batch_id", *USERS.fieldNames())).alias("newest"))
+    return newest.select(*(f"newest.{c}" for c in USERS.fieldNames()))
 
 
 def month_of_folder(log_file: str = "log_file", prefix: str = "log_data"):

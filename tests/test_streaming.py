@@ -6,6 +6,7 @@ import json
 import os
 
 from starforge.plans import music
+from starforge.sinks.versions import committed_attempts
 from starforge.streaming import incremental
 
 
@@ -49,6 +50,19 @@ def test_users_follow_event_order_not_arrival(spark, scratch):
     assert (row.first_name, row.level) == ("N1000", "paid")
 
 
+def test_a_batch_writes_only_the_users_it_changed(spark, scratch):
+    src, target, ckpt = f"{scratch}/src", f"{scratch}/users", f"{scratch}/ckpt"
+    _file(src, "log_data/2018/11/2018-11-05-events-000.json", [_play(5000, "free", user=str(u)) for u in range(1, 7)])
+    incremental.stream_users(spark, src, target, ckpt).awaitTermination()
+    _file(src, "log_data/2018/11/2018-11-06-events-000.json", [_play(6000, "paid", user="3")])
+    for _ in range(2):
+        incremental.stream_users(spark, src, target, ckpt).awaitTermination()
+        written = [spark.read.parquet(path).count() for path in committed_attempts(spark, target)]
+        assert sum(written) == 7
+        levels = {r.user_id: r.level for r in incremental.read_stream_users(spark, target).collect()}
+        assert levels == {1: "free", 2: "free", 3: "paid", 4: "free", 5: "free", 6: "free"}
+
+
 def test_streaming_songplays_ids_grow_per_batch(spark, scratch):
     src, target, ckpt = f"{scratch}/src", f"{scratch}/plays", f"{scratch}/ckpt"
     catalog = spark.createDataFrame(

@@ -52,7 +52,7 @@ def stage_log_lines(lines: DataFrame, out: str, paths: Mapping[str, str] = LOG_P
     typed = music.stage_events_typed(found, keep_log_file=True, keep=["value", "problem"])
     aside = F.col("problem").isNotNull()
     write_partitioned(typed.withColumn("value", F.when(aside, F.col("value"))).withColumn("set_aside", aside.cast("int")),
-                      f"{out}/log_lines", ["set_aside"])
+                      f"{out}/log_lines", ["set_aside"], layout="in place")
     of = lambda problem: F.count_if(F.col("problem").eqNullSafe(problem))
     return read_latest(lines.sparkSession, f"{out}/log_lines").groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"), of(None).alias("loaded"), of(MALFORMED).alias(MALFORMED), of(MISFIT).alias(MISFIT))

@@ -28,11 +28,15 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
     of the rows across several writers and merges small ones.  ``layout="hash"``
     is for keys of very many small values: each value goes to exactly one of the
     shuffle partitions, so the folders are written in parallel with one file each.
+    ``layout="in place"`` is for keys of a few values: every task writes its own rows,
+    at most one file a value, and nothing is shuffled.
     """
     path = new_child(table_dir, SNAPSHOT)
     if layout == "hash":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = df.repartition(n, *by)
+    elif layout == "in place":
+        arranged = df
     else:
         arranged = df.hint("rebalance", *by)
     arranged.write.partitionBy(*by).parquet(path)

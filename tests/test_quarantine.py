@@ -35,3 +35,10 @@ def test_fields_come_from_the_paths_given(spark):
     lines = spark.createDataFrame([('{"at": {"ms": 5}, "who": [{"name": "Ada"}]}',)], "value string")
     found = quarantine.extract_fields(lines, {"ts": "$.at.ms", "name": "$.who[0].name", "none": "$.At"}, {"ts": "bigint"})
     assert tuple(found.drop("value").first()) == ("5", "Ada", None, None)
+
+
+def test_lines_are_written_where_they_were_parsed(spark, scratch):
+    """Each task writes its own lines: staging them needs no shuffle."""
+    lines = spark.createDataFrame([("a", json.dumps(GOOD))] * 40, "log_file string, value string").repartition(4)
+    quarantine.stage_log_lines(lines, scratch)
+    assert len(quarantine.staged_events(spark, scratch).inputFiles()) == 4

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 SNAPSHOT = "v"
 BATCH = "batch"
+# Stored tables are about a third smaller than with Spark's default codec.
+CODEC = "zstd"
 
 
 def new_stamp() -> str:

@@ -18,7 +18,7 @@ from starforge.operators.keys import sequence_key
 from starforge.operators.relational import stored_side
 from starforge.plans import music
 from starforge.schemas import RAW_LOG, SONGPLAYS, USERS
-from starforge.sinks.versions import read_attempts, write_batch_once
+from starforge.sinks.versions import CODEC, read_attempts, write_batch_once
 from starforge.sinks.writers import replace_partition, write_partitioned
 from starforge.sources.files import path_below_parent
 
@@ -72,7 +72,7 @@ def load_incremental(spark: SparkSession, source_dir: str, target_dir: str,
     """
     stream = read_log_stream(spark, source_dir, max_files_per_trigger, file_glob)
     staged = music.stage_events_typed(stream, keep_log_file=True)
-    writer = (staged.writeStream.format("parquet").option("path", target_dir)
+    writer = (staged.writeStream.format("parquet").option("path", target_dir).option("compression", CODEC)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return _trigger(writer, available_now, interval).start()
 

@@ -128,7 +128,7 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> str | None
     if _glob(df.sparkSession, f"{batch_dir}/attempt=*/_SUCCESS"):
         return None
     path = f"{batch_dir}/attempt={new_stamp()}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return path
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators.relational import conform
-from starforge.sinks.versions import BATCH, SNAPSHOT, latest, new_child
+from starforge.sinks.versions import BATCH, CODEC, SNAPSHOT, latest, new_child
 
 
 def write_parquet(df: DataFrame, table_dir: str) -> str:
     """Replace a table: write a new snapshot; returns its folder."""
     path = new_child(table_dir, SNAPSHOT)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return path
 
 
@@ -39,7 +39,7 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
         arranged = df
     else:
         arranged = df.hint("rebalance", *by)
-    arranged.write.partitionBy(*by).parquet(path)
+    arranged.write.partitionBy(*by).parquet(path, compression=CODEC)
     return path
 
 
@@ -73,7 +73,7 @@ def load_append(table_dir: str, df: DataFrame, schema: StructType | None = None,
     """
     out = conform(df, schema, by="position") if schema is not None else df
     path = new_child(table_dir, BATCH, stamp)
-    out.write.parquet(path)
+    out.write.parquet(path, compression=CODEC)
     return path
 
 

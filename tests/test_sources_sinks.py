@@ -220,3 +220,21 @@ def test_a_managed_table_is_never_replaced(spark, scratch):
     with pytest.raises(ValueError):
         write_clustered(spark.range(1), "owned.kept", f"{scratch}/t", ["id"], ["id"], buckets=2)
     assert spark.table("owned.kept").count() == 3
+
+
+def test_gzipped_json_files_are_read_like_plain_ones(spark, scratch):
+    """Made-up lines, in one plain and one compressed file."""
+    lines = spark.createDataFrame([("Home", 1), ("Help", 2)], "page string, ts long")
+    lines.where("ts = 1").coalesce(1).write.json(f"{scratch}/log_data/2018/11")
+    lines.where("ts = 2").coalesce(1).write.json(f"{scratch}/log_data/2018/12", compression="gzip")
+    read = files.scan_log_files(spark, f"{scratch}/log_data")
+    assert sorted((r["page"], r["ts"]) for r in read.collect()) == [("Help", 2), ("Home", 1)]
+    december = files.scan_log_period(spark, f"{scratch}/log_data", dt.date(2018, 12, 1), backfill=True)
+    assert [r["page"] for r in december.collect()] == ["Help"]
+
+
+def test_stored_tables_use_the_dense_codec(spark, scratch):
+    rows = spark.range(5).withColumn("month", F.lit(1))
+    for path in (write_parquet(rows, f"{scratch}/a"), load_append(f"{scratch}/b", rows),
+                 write_partitioned(rows, f"{scratch}/c", ["month"])):
+        assert all(".zstd." in f for f in spark.read.parquet(path).inputFiles())

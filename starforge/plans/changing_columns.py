@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, Null
 
 from starforge.sinks.versions import read_latest
 from starforge.sinks.writers import load_replace
-from starforge.sources.files import path_below_parent
+from starforge.sources.files import JSON_FILES, path_below_parent
 
 CHANGES = "folder string, column string, change string, before string, now string"
 WHOLE, NUMBER, BOOLEAN, TEXT = "bigint", "double", "boolean", "string"
@@ -24,8 +24,8 @@ Spellings = dict[str, str | None]
 
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the ``*.json`` files below ``root``, parsed, with the folder that it lies in."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
+    """Every line of the JSON files, plain or gzipped, below ``root``, parsed, with the folder that it lies in."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_FILES).text(root)
     folder = F.regexp_extract(path_below_parent(spark, root), "^(.*)/", 1)
     return lines.where(F.trim("value") != "").select(folder.alias("folder"), F.parse_json("value").alias("line"))
 

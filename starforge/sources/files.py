@@ -12,18 +12,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starforge.operators.relational import conform
 from starforge.schemas import RAW_LOG, RAW_SONG
 
+# JSON-lines files, plain or compressed.
+JSON_FILES = "*.{json,json.gz}"
+
 
 def _strings(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType()) for f in schema.fields])
 
 
 def scan_json_tree(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """Every ``*.json`` file at any depth under ``root``, one row per JSON line.
+    """Every JSON file, plain or gzipped, at any depth under ``root``, one row per JSON line.
 
     Every record of every file is read.  Malformed lines fail the read.
     """
     reader = (spark.read.option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.json").option("mode", "FAILFAST"))
+              .option("pathGlobFilter", JSON_FILES).option("mode", "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(root)
@@ -45,7 +48,7 @@ def stage_json_auto(spark: SparkSession, path: str, schema: StructType) -> DataF
     parse becomes NULL instead of silently dropping the field.
     """
     raw = (spark.read.schema(_strings(schema)).option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.json").json(path))
+           .option("pathGlobFilter", JSON_FILES).json(path))
     return conform(raw, schema, by="name")
 
 
@@ -55,7 +58,7 @@ def stage_json_paths(spark: SparkSession, path: str, schema: StructType,
     if len(paths) != len(schema.fields):
         raise ValueError(f"{len(paths)} JSONPaths for {len(schema.fields)} columns")
     lines = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.json").text(path))
+             .option("pathGlobFilter", JSON_FILES).text(path))
     raw = lines.select(*[F.get_json_object("value", p).alias(f.name)
                          for p, f in zip(paths, schema.fields)])
     return conform(raw, schema, by="position")
@@ -177,7 +180,7 @@ def scan_log_period(spark: SparkSession, log_root: str, execution_date: dt.date
     if not folders:
         return spark.createDataFrame([], StructType([StructField("log_file", StringType()),
                                                      *RAW_LOG.fields]))
-    reader = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    reader = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_FILES)
               .option("mode", "FAILFAST").schema(RAW_LOG))
     lines = reader.json(folders)
     return lines.select(path_below_parent(spark, log_root).alias("log_file"), *RAW_LOG.fieldNames())

@@ -45,3 +45,9 @@ def test_lines_that_are_no_objects_and_empty_folders_are_refused(spark, scratch)
     _write(f"{scratch}/none/1/a.json", "")
     with pytest.raises(FileNotFoundError):
         changing_columns.load_changing_files(spark, f"{scratch}/none", f"{scratch}/out")
+
+
+def test_gzipped_files_are_loaded(spark, scratch):
+    spark.range(3).coalesce(1).write.json(f"{scratch}/in/9", compression="gzip")
+    changing_columns.load_changing_files(spark, f"{scratch}/in", f"{scratch}/out")
+    assert changing_columns.read_lines(spark, f"{scratch}/out").count() == 3

@@ -42,10 +42,11 @@ def number_versions(plays: DataFrame) -> DataFrame:
     values.  Changes are counted within hours first and then over each user's hours, so a user
     with a large share of all plays is spread over many tasks.
     """
-    placed = plays.withColumns({
-        "__hour": F.coalesce(F.floor(F.col("ts") / SLICE_MS), F.lit(-1)),
-        "__values": F.struct(*VALUES), "__place": F.struct(*ORDER, F.struct(*VALUES).alias("values"))})
     hour = ["user_id", "__hour"]
+    # Brought together before the values are repeated in other columns, so that each is shuffled once.
+    together = plays.withColumn("__hour", F.coalesce(F.floor(F.col("ts") / SLICE_MS), F.lit(-1))).repartition(*hour)
+    placed = together.withColumns({
+        "__values": F.struct(*VALUES), "__place": F.struct(*ORDER, F.struct(*VALUES).alias("values"))})
     within = Window.partitionBy(*hour).orderBy("__place")
     changed = placed.withColumn("__changed", (
         F.lag("__values").over(within).isNotNull()
@@ -59,7 +60,8 @@ def number_versions(plays: DataFrame) -> DataFrame:
     starts = hours.withColumn("__opens", opens).select(*hour, (F.sum(F.col("__opens") + F.col("changes")).over(
         over_hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("changes")).alias("__start"))
     version = (F.col("__start") + F.col("__changes")).cast("int").alias("version")
-    return counted.join(starts, hour).select(*plays.columns, version)
+    # Laid out like the plays, so that the join moves only the few columns of the hours.
+    return counted.join(starts.repartition(*hour), hour).select(*plays.columns, version)
 
 
 def versions_of(plays: DataFrame) -> DataFrame:

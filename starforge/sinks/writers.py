@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators.relational import conform
+from starforge.sinks.small_folders import local_path, write_into_folders
 from starforge.sinks.versions import BATCH, CODEC, SNAPSHOT, latest, new_child
 
 
@@ -27,7 +28,8 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
     By default adaptive execution splits a partition value holding a large share
     of the rows across several writers and merges small ones.  ``layout="hash"``
     is for keys of very many small values: each value goes to exactly one of the
-    shuffle partitions, so the folders are written in parallel with one file each.
+    shuffle partitions, so the folders are written in parallel with one file each
+    (on a local disk as ``starforge.sinks.small_folders`` does it).
     ``layout="in place"`` is for keys of a few values: every task writes its own rows,
     at most one file a value, and nothing is shuffled.
     """
@@ -35,6 +37,8 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
     if layout == "hash":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = df.repartition(n, *by)
+        if root := local_path(df.sparkSession, path):
+            arranged = write_into_folders(arranged, root, by)
     elif layout == "in place":
         arranged = df
     else:

@@ -238,3 +238,23 @@ def test_stored_tables_use_the_dense_codec(spark, scratch):
     for path in (write_parquet(rows, f"{scratch}/a"), load_append(f"{scratch}/b", rows),
                  write_partitioned(rows, f"{scratch}/c", ["month"])):
         assert all(".zstd." in f for f in spark.read.parquet(path).inputFiles())
+
+
+def test_many_small_folders_read_back_as_spark_writes_them(spark, scratch):
+    # Made-up keys: missing, empty, with characters that folder names can't hold, and beyond ASCII.
+    rows = spark.createDataFrame(
+        [(n, dt.datetime(2018, 11, 1, 0, 0, n), year, key) for n, (year, key) in enumerate(
+            [(2018, "a/b=c"), (2018, "a/b=c"), (None, "100%"), (0, None), (0, ""), (1999, "Zo\u00eb \u97f3 {x}")])],
+        "v int, at timestamp, year int, artist string")
+    written = write_partitioned(rows, f"{scratch}/small", ["year", "artist"], layout="hash")
+    rows.repartition(1).write.partitionBy("year", "artist").parquet(f"{scratch}/plain")
+
+    def folders(root: str) -> list[str]:
+        return sorted(os.path.relpath(at, root) for at, below, _ in os.walk(root) if not below)
+
+    assert folders(written) == folders(f"{scratch}/plain")
+    got, plain = spark.read.parquet(written), spark.read.parquet(f"{scratch}/plain")
+    assert got.schema == plain.schema
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    # Hadoop's local files come with a checksum file each, and a process for each of both.
+    assert not [name for _, _, names in os.walk(written) for name in names if name.startswith(".part")]

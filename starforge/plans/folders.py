@@ -8,32 +8,43 @@ files are opened, and the stored files of other months stay as they are.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans import loads, music
-from starforge.session import materialize
 from starforge.sinks.versions import read_latest, read_newest_partitions
 from starforge.sinks.writers import load_replace, replace_partition, run_concurrently, write_partitioned
 from starforge.sources.files import scan_log_period, scan_song_files
 
 MONTH = ["log_year", "log_month"]
-MONTHLY = ("songplays", "time", "users_seen")
 
 
-def _monthly_tables(log: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
-    """Fact, time and users seen of some log lines, with the month folder of each row."""
+def _fact_and_users(log: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fact and users seen of some log lines, with the month folder of each row."""
     # A file outside the month folders belongs to month 0 of year 0.
     folder = [F.coalesce(F.regexp_extract("log_file", r"/(\d+)/(\d+)/[^/]*$", group).try_cast("int"), F.lit(0))
               for group in (1, 2)]
     events = music.stage_events_scheduled(log, keep_log_file=True).withColumns(dict(zip(MONTH, folder)))
-    fact = materialize(music.songplays_scheduled_staged(events, songs, keep=MONTH), "songplays-by-month")
+    fact = music.songplays_scheduled_staged(events, songs, keep=MONTH)
     plays = events.where(F.col("page") == "NextSong")
     users = plays.select(F.col("userid").alias("user_id"), F.col("firstname").alias("first_name"),
                          F.col("lastname").alias("last_name"), "gender", "level", *MONTH).distinct()
-    return {"songplays": fact, "time": music.dim_time_fact(fact, keep=MONTH), "users_seen": users}
+    return fact, users
+
+
+def _store_months(fact: DataFrame, users: DataFrame, out: str, write: Callable[[DataFrame, str], str]) -> None:
+    """Store fact, time and users seen with ``write``; time is taken from the fact as stored.
+
+    Log files hold few months each, so every task writes its rows where they are, without a shuffle.
+    """
+    def store_plays() -> None:
+        stored = fact.sparkSession.read.schema(fact.schema).parquet(write(fact, f"{out}/songplays"))
+        write(music.dim_time_fact(stored, keep=MONTH), f"{out}/time")
+
+    run_concurrently(store_plays, lambda: write(users, f"{out}/users_seen"))
 
 
 def read_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -55,9 +66,9 @@ def load_folders(spark: SparkSession, log_root: str, song_root: str, out: str, s
     """
     catalog = scan_song_files(spark, song_root)
     load_replace(f"{out}/staging_songs", music.stage_songs_scheduled(catalog))
-    tables = _monthly_tables(scan_log_period(spark, log_root, dt.date.min), read_latest(spark, f"{out}/staging_songs"))
+    fact, users = _fact_and_users(scan_log_period(spark, log_root, dt.date.min), read_latest(spark, f"{out}/staging_songs"))
     run_concurrently(
-        *(lambda t=t: write_partitioned(tables[t], f"{out}/{t}", MONTH) for t in MONTHLY),
+        lambda: _store_months(fact, users, out, lambda rows, table: write_partitioned(rows, table, MONTH, layout="in place")),
         lambda: load_replace(f"{out}/songs", music.dim_songs_distinct(catalog), schemas.SONGS),
         lambda: load_replace(f"{out}/artists", music.dim_artists_distinct(catalog), schemas.ARTISTS))
     _replace_users(spark, out)
@@ -70,8 +81,8 @@ def reload_month(spark: SparkSession, log_root: str, out: str, year: int, month:
     An emptied or missing folder empties the month.  Returns the check rows, as ``load_folders`` does.
     """
     log = scan_log_period(spark, log_root, dt.date(year, month, 1), backfill=True)
-    tables = _monthly_tables(log, read_latest(spark, f"{out}/staging_songs"))
-    run_concurrently(*(lambda t=t: replace_partition(
-        tables[t].drop(*MONTH), f"{out}/{t}", {"log_year": year, "log_month": month}) for t in MONTHLY))
+    fact, users = _fact_and_users(log, read_latest(spark, f"{out}/staging_songs"))
+    _store_months(fact, users, out, lambda rows, table: replace_partition(
+        rows.drop(*MONTH), table, {"log_year": year, "log_month": month}, layout="in place"))
     _replace_users(spark, out)
     return loads.scheduled_checks(read_star(spark, out), strict)

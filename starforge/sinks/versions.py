@@ -42,6 +42,11 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return bool(_glob(spark, path))
+
+
 def committed(spark: SparkSession, table_dir: str, kind: str = SNAPSHOT) -> list[str]:
     """Committed child folders of a table, oldest first."""
     markers = _glob(spark, f"{table_dir.rstrip('/')}/{kind}=*/_SUCCESS")

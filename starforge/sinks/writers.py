@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starforge.operators.relational import conform
 from starforge.sinks.small_folders import local_path, write_into_folders
-from starforge.sinks.versions import BATCH, CODEC, SNAPSHOT, latest, new_child
+from starforge.sinks.versions import BATCH, CODEC, SNAPSHOT, exists, latest, new_child
 
 
 def write_parquet(df: DataFrame, table_dir: str) -> str:
@@ -47,16 +47,19 @@ def write_partitioned(df: DataFrame, table_dir: str, by: Sequence[str],
     return path
 
 
-def replace_partition(df: DataFrame, table_dir: str, partition: Mapping[str, int]) -> str:
+def replace_partition(df: DataFrame, table_dir: str, partition: Mapping[str, int], layout: str = "rebalance") -> str:
     """Replace one partition of a partitioned table by ``df``, which lacks the partition columns.
 
     The new version holds this partition alone and supersedes only it (see
-    ``read_newest_partitions``); without rows the partition becomes empty.
+    ``read_newest_partitions``); without rows the partition becomes empty.  ``layout`` is that of
+    ``write_partitioned``.
     """
-    path = write_partitioned(df.withColumns({c: F.lit(v) for c, v in partition.items()}), table_dir, list(partition))
+    rows = df.withColumns({c: F.lit(v) for c, v in partition.items()})
+    path = write_partitioned(rows, table_dir, list(partition), layout)
+    folder = "/".join([path, *(f"{c}={v}" for c, v in partition.items())])
     # A partitioned write of no rows makes no folder, and the old partition would stay current.
-    if df.isEmpty():
-        df.write.parquet("/".join([path, *(f"{c}={v}" for c, v in partition.items())]))
+    if not exists(df.sparkSession, folder):
+        df.write.parquet(folder)
     return path
 
 

@@ -61,3 +61,12 @@ def test_an_emptied_month_folder_empties_the_month(spark, raw):
     folders.reload_month(spark, log, out, 2018, 11)
     star = folders.read_star(spark, out)
     assert star["songplays"].count() == star["users"].count() == star["time"].count() == 2
+
+
+def test_plays_are_stored_by_the_task_that_read_them(spark, raw):
+    _write(f"{raw}/log_data/2018/10/c.json", _play("4", 1538400003000, "free"))
+    folders.load_folders(spark, f"{raw}/log_data", f"{raw}/song_data", f"{raw}/star")
+    plays = folders.read_star(spark, f"{raw}/star")["songplays"]
+    assert plays.count() == 5
+    # One file for each log file of October: shuffled rows would come together in one.
+    assert len({f for f in plays.inputFiles() if "log_month=10" in f}) == 2

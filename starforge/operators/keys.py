@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import scratch_dir
+from starforge.sinks.versions import CODEC
 
 _PART = "__sk_part"
 _MONO = "__sk_mono"
@@ -41,7 +42,7 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str = "id",
      .sortWithinPartitions(*order)
      .withColumn(_PART, F.spark_partition_id())
      .withColumn(_MONO, F.monotonically_increasing_id())
-     .write.parquet(stored))
+     .write.parquet(stored, compression=CODEC))
     ranged = spark.read.parquet(stored)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -96,8 +96,9 @@ def stream_songplays(spark: SparkSession, source_dir: str, catalog: DataFrame,
                          "catalog-lookup")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        fact = music.songplays_from_lookup(batch, lookup, with_id=False)
-        keyed = sequence_key(fact, list(music.PLAY_ORDER), "songplay_id",
+        # The fact holds the time and session of a play already; they need not be moved twice.
+        fact = music.songplays_from_lookup(batch, lookup, with_id=False).drop("ts", "sessionId")
+        keyed = sequence_key(fact, ["start_time", "session_id", "itemInSession"], "songplay_id",
                              start=(batch_id << BATCH_ID_SHIFT) + 1)
         write_batch_once(keyed.select(*music.FACT_COLUMNS), target_dir, batch_id)
 

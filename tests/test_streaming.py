@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+from starforge.operators.keys import sequence_key
 from starforge.plans import music
 from starforge.sinks.versions import committed_attempts
 from starforge.streaming import incremental
@@ -164,3 +165,23 @@ def test_file_counts_of_a_name_without_a_date(spark, data_dir):
     from starforge.plans import analytics
     log = spark.read.parquet(str(data_dir / "sf0.001" / "play_log.parquet")).withColumn("log_file", F.lit("x.json"))
     assert [r["late_lines"] for r in analytics.log_file_counts(log).collect()] == [0]
+
+
+def test_numbering_moves_time_and_session_of_a_play_once(spark, scratch, monkeypatch):
+    moved = []
+
+    def number(df, *args, **options):
+        moved.append(df.columns)
+        return sequence_key(df, *args, **options)
+
+    monkeypatch.setattr(incremental, "sequence_key", number)
+    catalog = spark.createDataFrame([], "song_id string, artist_id string, artist_name string, artist_location string, "
+                                    "artist_latitude double, artist_longitude double, title string, duration double, "
+                                    "year bigint, file_path string")
+    src, target = f"{scratch}/src", f"{scratch}/plays"
+    _file(src, "log_data/2018/11/2018-11-02-events-000.json", [
+        _play(2000, "paid", item=2), _play(2000, "paid", item=1), _play(1000, "free", session=9)])
+    incremental.stream_songplays(spark, src, catalog, target, f"{scratch}/ckpt").awaitTermination()
+    assert sorted(moved[0]) == sorted([*music.FACT_COLUMNS[1:], "itemInSession"])
+    rows = incremental.read_stream_songplays(spark, target).orderBy("songplay_id").collect()
+    assert [(r.songplay_id, r.session_id) for r in rows] == [(1, 9), (2, 1), (3, 1)]
